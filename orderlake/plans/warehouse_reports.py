@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.operators import reports
+from orderlake.operators import approx, dashboard, discounts, profile, quality, reports
+from orderlake.plans import batches
+from orderlake.session import run_folder
 from orderlake.sources.tables import warehouse_orders
 
 
@@ -50,3 +52,104 @@ def discount_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loss_making_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.loss_making_segments(warehouse_orders(spark, data_dir))
+
+
+# Dashboard datasets
+
+
+def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.kpi_cards(warehouse_orders(spark, data_dir))
+
+
+def yoy_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.yoy_series(warehouse_orders(spark, data_dir))
+
+
+def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.top_customers(warehouse_orders(spark, data_dir))
+
+
+def top_customers_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.top_customers_cumulative(warehouse_orders(spark, data_dir))
+
+
+def segment_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.segment_profitability(warehouse_orders(spark, data_dir))
+
+
+def profit_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.profit_matrix(warehouse_orders(spark, data_dir))
+
+
+def region_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.region_series(warehouse_orders(spark, data_dir))
+
+
+def subcategory_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.subcategory_margins(warehouse_orders(spark, data_dir))
+
+
+def discount_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.discount_series(warehouse_orders(spark, data_dir))
+
+
+# Profiles, checks and discount analyses
+
+
+def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.numeric_profile(warehouse_orders(spark, data_dir))
+
+
+def approx_numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.approx_numeric_profile(warehouse_orders(spark, data_dir))
+
+
+def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.constraint_check(warehouse_orders(spark, data_dir))
+
+
+def discount_break_even(spark: SparkSession, data_dir: str) -> DataFrame:
+    return discounts.discount_break_even(warehouse_orders(spark, data_dir))
+
+
+def discount_profit_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return discounts.discount_profit_fit(warehouse_orders(spark, data_dir))
+
+
+def approx_region_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_region_orders(warehouse_orders(spark, data_dir))
+
+
+def approx_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_top_customers(warehouse_orders(spark, data_dir))
+
+
+# Batches and ad-hoc SQL
+
+#: The ad-hoc query the warehouse_query job runs: sales, profit and order
+#: lines per market and segment.
+MARKET_SEGMENT_SQL = """
+SELECT Market, Segment, count(*) AS order_lines,
+       round(sum(Sales), 2) AS total_sales, round(sum(Profit), 2) AS total_profit
+FROM warehouse_orders
+GROUP BY Market, Segment
+ORDER BY total_sales DESC, Market, Segment
+"""
+
+
+def warehouse_query(spark: SparkSession, data_dir: str, sql: str = MARKET_SEGMENT_SQL) -> DataFrame:
+    return batches.warehouse_query(spark, {"warehouse_orders": warehouse_orders(spark, data_dir)}, sql)
+
+
+def report_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the nine reports over the fact table and write each result under a
+    fresh folder below the session's checkpoint folder."""
+    out = run_folder(spark, "report_batch")
+    return batches.run_reports(spark, warehouse_orders(spark, data_dir), out)
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the nine chart datasets under a fresh folder below the session's
+    checkpoint folder."""
+    out = run_folder(spark, "dashboard_refresh")
+    return batches.build_datasets(spark, warehouse_orders(spark, data_dir), out)
