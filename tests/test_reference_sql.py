@@ -4,12 +4,25 @@ from __future__ import annotations
 
 import pytest
 
-from orderlake.plans import warehouse_reports
+from orderlake.plans import extract_jobs, warehouse_reports
 from orderlake.plans.sql import jobs_with_reference_sql, reference_sql
 from tests.compare import assert_same, duckdb_for
 
-JOB_MODULES = (warehouse_reports,)
-UNORDERED = {"segment_profitability"}
+JOB_MODULES = (warehouse_reports, extract_jobs)
+#: Jobs whose rows come in no particular order.
+UNORDERED = {
+    "segment_profitability",
+    "normalize_columns",
+    "drop_duplicates",
+    "drop_critical_nulls",
+    "coerce_dates",
+    "row_margin",
+    "segment_summary",
+    "load_summary",
+    "load_fact",
+    "unparsed_dates",
+    "incremental_load",
+}
 
 
 def _job(name):
