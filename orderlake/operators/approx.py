@@ -98,30 +98,32 @@ def approx_top_customers(orders: DataFrame, n: int = 20, capacity: int = 2000) -
     Every task keeps its ``capacity`` largest partial customer sums. Summed
     over tasks, a customer's estimate undershoots its true total by at most the
     sum of the floors of the tasks that left it out, and that sum is at most
-    total sales / (capacity + 1). Candidates are the customers whose estimate
-    plus that bound reaches the n-th largest estimate; their exact totals come
-    from a semi-join against the fact table, and the top ``n`` of them are
-    returned. Sales values must not be negative (they are net revenue).
+    total sales / (capacity + 1), and a customer on no list has at most that
+    bound in all. Candidates are the customers whose estimate plus the bound
+    reaches the n-th largest estimate; when the bound alone reaches it, every
+    customer is a candidate. Candidates' exact totals come from a semi-join
+    against the fact table, so the result is the exact top ``n``; only the
+    work saved depends on the data. Sales must not be negative (they are net
+    revenue).
     """
     sales = orders.select("Customer_Name", F.col("Sales").cast("double").alias("Sales")).where(
         F.col("Sales").isNotNull() & ~F.isnan("Sales")
     )
     summaries = sales.mapInPandas(_task_heavy_hitters(capacity), _SUMMARY_SCHEMA)
     summaries = materialize(summaries)
-    slack = summaries.agg(F.coalesce(F.sum("_floor"), F.lit(0.0))).scalar()
+    slack = summaries.agg(F.coalesce(F.sum("_floor"), F.lit(0.0))).first()[0]
     estimates = summaries.groupBy("Customer_Name").agg(F.sum("_est").alias("_est"))
-    nth = (
-        estimates.orderBy(F.col("_est").desc())
-        .limit(n)
-        .agg(F.min("_est"))
-        .scalar()
-    )
-    candidates = estimates.where(F.col("_est") + slack >= nth).select("Customer_Name")
-    exact = (
-        orders.join(candidates, orders["Customer_Name"].eqNullSafe(candidates["Customer_Name"]), "left_semi")
-        .groupBy("Customer_Name")
-        .agg(F.sum("Sales").alias("_S"))
-    )
+    nth = estimates.orderBy(F.col("_est").desc()).limit(n).agg(F.min("_est")).first()[0]
+    if nth is None or slack >= nth:
+        # A customer missing from every list may still reach the top: total
+        # every customer exactly.
+        kept = orders
+    else:
+        candidates = estimates.where(F.col("_est") + F.lit(slack) >= F.lit(nth)).select("Customer_Name")
+        kept = orders.join(
+            candidates, orders["Customer_Name"].eqNullSafe(candidates["Customer_Name"]), "left_semi"
+        )
+    exact = kept.groupBy("Customer_Name").agg(F.sum("Sales").alias("_S"))
     return (
         exact.orderBy(F.col("_S").desc_nulls_last(), F.col("Customer_Name").asc_nulls_first())
         .limit(n)

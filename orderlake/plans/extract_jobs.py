@@ -16,6 +16,7 @@ from orderlake.functions import month_text
 from orderlake.operators import profile, quality, transform
 from orderlake.plans import batches, etl, incremental
 from orderlake.session import run_folder
+from orderlake.sources.sinks import replace_clustered
 from orderlake.sources.tables import FACT_COLUMNS, order_extract, table_path, warehouse_orders
 
 
@@ -155,3 +156,13 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "incremental_load")
     table = incremental.GrowingTable([table_path(data_dir, "warehouse_orders")], f"{out}/increments").create(spark)
     return incremental.append_after_cutoff(spark, table, _fact(spark, data_dir).select(*FACT_COLUMNS), "extract")
+
+
+def clustered_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the reload's fact rows partitioned by order year and clustered by
+    customer name, then read the table back."""
+    out = run_folder(spark, "clustered_load")
+    fact = etl.build_fact(etl.checked_extract(order_extract(spark, data_dir)))
+    replace_clustered(fact, f"{out}/fact")
+    back = spark.read.parquet(f"{out}/fact")
+    return back.select(*FACT_COLUMNS, F.col("order_year").cast("int").alias("order_year"))

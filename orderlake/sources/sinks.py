@@ -62,3 +62,26 @@ def read_jdbc(spark: SparkSession, url: str, table: str, options: dict[str, str]
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     return reader.load()
+
+
+def replace_clustered(df: DataFrame, path: str, partitions: int | None = None) -> int:
+    """Replace the table at ``path`` laid out for filters on order date and
+    customer: one folder per ``order_year`` (the year of Order_Date; undated
+    rows get their own folder) and, inside it, files holding contiguous,
+    sorted ranges of Customer_Name.
+
+    A filter on order_year reads only that folder; a filter on Customer_Name
+    skips files and row groups by their min/max statistics. Rows are range
+    partitioned by (order_year, Customer_Name, row hash): the hash splits a
+    customer holding a large share of the rows over several files instead of
+    one task, while each file still covers a narrow name range. Returns the
+    rows written.
+    """
+    with_year = df.withColumn("order_year", F.year("Order_Date"))
+    spread = F.xxhash64(*[F.col("`" + c + "`") for c in df.columns])
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    laid_out = (
+        with_year.repartitionByRange(n, "order_year", "Customer_Name", spread)
+        .sortWithinPartitions("order_year", "Customer_Name")
+    )
+    return replace_table(laid_out, path, partition_by=("order_year",))
