@@ -7,9 +7,10 @@ file whose header lacks a required measure is rejected whole.
 
 Parsing stays inside the JVM:
 
-* a line splits on commas outside double quotes (a regular expression with a
-  look-ahead that counts the quotes still to come), then each quoted field
-  loses its outer quotes and has doubled quotes turned into one;
+* a line without quotes splits on commas; a line with quotes is cut into
+  fields by one linear regular-expression pass that keeps a quoted field
+  (commas and doubled quotes included) whole; a used field then loses its
+  outer quotes and has doubled quotes turned into one;
 * each file's header becomes a row of column positions, joined to the file's
   lines on file_name. That table has one row per file; adaptive execution
   broadcasts it when it is small and otherwise splits a file holding many
@@ -35,8 +36,10 @@ from orderlake.sources.tables import EXTRACT_COLUMNS
 NULL_TOKENS = ("NA", "N/A", "null", "NaN", "#N/A", "n/a", "None")
 #: Header names a file must carry, in the files' own dotted spelling.
 REQUIRED_HEADER = ("Sales", "Profit", "Quantity", "Discount")
-#: Commas outside double quotes: an even number of quotes follows them.
-FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+#: One CSV field with the comma before it (or the line start): either a
+#: double-quoted text, in which two quotes stand for one, or plain text up to
+#: the next comma. Matching fields instead of separators keeps the scan linear.
+CSV_FIELD = '(?:^|,)("[^"]*(?:""[^"]*)*"|[^,]*)'
 BYTE_ORDER_MARK = "\ufeff"
 
 LONG_COLUMNS = ("Row_ID", "Quantity")
@@ -44,19 +47,30 @@ DOUBLE_COLUMNS = ("Sales", "Discount", "Profit", "Shipping_Cost")
 
 
 def split_fields(line: Column) -> Column:
-    """CSV fields of a line as an array of raw texts (quotes removed)."""
-    raw = F.split(line, FIELD_SPLIT, -1)
-    return F.transform(raw, _unquote)
+    """CSV fields of a line as an array of texts, still quoted as written.
+
+    Lines without a double quote, the usual case, take a plain comma split;
+    quoted lines take one regular-expression pass. Quotes are removed later
+    with :func:`unquote`, and only from the fields that are used.
+    """
+    quoted = F.regexp_extract_all(line, F.lit(CSV_FIELD), 1)
+    return F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(quoted)
+
+
+def unquote(field: Column) -> Column:
+    """Drop a field's enclosing double quotes and turn two quotes into one."""
+    return F.when(field.startswith('"'), F.regexp_replace(F.regexp_replace(field, '^"|"$', ""), '""', '"')).otherwise(
+        field
+    )
 
 
-def _unquote(field: Column) -> Column:
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(field)
+_LONGEST_TOKEN = max(len(t) for t in NULL_TOKENS)
 
 
 def _null_if_token(v: Column) -> Column:
-    return F.when((v == "") | v.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(v)
+    """Null for the empty field and the missing-value tokens. Longer values,
+    nearly all of them, are kept after one length test."""
+    return F.when((F.length(v) > _LONGEST_TOKEN) | ~(v.isin("", *NULL_TOKENS)), v)
 
 
 def to_long(v: Column) -> Column:
@@ -78,7 +92,7 @@ def header_positions(lines: DataFrame, columns: Sequence[str] = EXTRACT_COLUMNS)
         "file_name",
         F.transform(
             split_fields(F.regexp_replace("line", "^" + BYTE_ORDER_MARK, "")),
-            lambda name: F.regexp_replace(name, r"\.", "_"),
+            lambda name: F.regexp_replace(unquote(name), r"\.", "_"),
         ).alias("_names"),
     )
     required = [c.replace(".", "_") for c in REQUIRED_HEADER]
@@ -97,49 +111,59 @@ def classify_lines(lines: DataFrame, columns: Sequence[str] = EXTRACT_COLUMNS) -
     """Every line with its file's header facts and a verdict.
 
     Adds ``_accepted`` (the file's header has the required columns; false when
-    the file has no header line), ``_blank``, ``_fields`` (the parsed fields),
+    the file has no header line), ``_fields`` (the parsed fields) and
     ``_kind`` in ('header', 'blank', 'kept', 'field_count', 'missing_columns').
+
+    The fields are split before the join with the header table, so they are a
+    plain column above the join: filters that later test parsed values are
+    evaluated on that column instead of splitting the line once more.
     """
     heads = header_positions(lines, columns)
-    joined = lines.join(heads, "file_name", "left")
-    fields = split_fields(F.col("line"))
+    split = lines.withColumn("_fields", split_fields(F.col("line")))
+    joined = split.join(heads, "file_name", "left")
     accepted = F.coalesce(F.col("_accepted"), F.lit(False))
-    blank = F.col("line") == ""
     kind = (
         F.when(F.col("line_no") == 1, "header")
-        .when(blank, "blank")
+        .when(F.col("line") == "", "blank")
         .when(~accepted, "missing_columns")
         .when(F.size(F.col("_fields")) != F.col("_width"), "field_count")
         .otherwise("kept")
     )
-    return (
-        joined.withColumn("_accepted", accepted)
-        .withColumn("_fields", fields)
-        .withColumn("_kind", kind)
-    )
+    return joined.withColumn("_accepted", accepted).withColumn("_kind", kind)
 
 
-def _value(name: str) -> Column:
-    pos = F.col(f"_pos_{name}")
-    raw = F.when(pos > 0, F.try_element_at(F.col("_fields"), F.greatest(pos, F.lit(1))))
-    v = _null_if_token(raw)
+def _typed(name: str) -> Column:
+    v = F.col(name)
     if name in LONG_COLUMNS:
         return to_long(v).alias(name)
     if name in DOUBLE_COLUMNS:
         return to_double(v).alias(name)
-    return v.alias(name)
+    return v
 
 
 def parse_drop_files(lines: DataFrame, columns: Sequence[str] = EXTRACT_COLUMNS) -> DataFrame:
     """Typed order-line rows of every kept line of every accepted file, with
-    ``source_file`` and ``line_no``. Repeated lines each give a row."""
+    ``source_file`` and ``line_no``. Repeated lines each give a row.
+
+    Each step is its own projection: cut the field out by its header
+    position, unquote it, map missing-value tokens to null, then type it.
+    Every value is computed once and read by the next step, which keeps the
+    generated code per step small enough for the JIT compiler.
+    """
     classified = classify_lines(lines, columns)
     kept = classified.where(F.col("_kind") == "kept")
-    return kept.select(
-        *[_value(c) for c in columns],
-        F.col("file_name").alias("source_file"),
-        F.col("line_no").cast(T.LongType()).alias("line_no"),
+    keys = [F.col("file_name").alias("source_file"), F.col("line_no").cast(T.LongType()).alias("line_no")]
+    cut = kept.select(
+        *[
+            F.when(F.col(f"_pos_{c}") > 0, F.try_element_at("_fields", F.greatest(F.col(f"_pos_{c}"), F.lit(1))))
+            .alias(c)
+            for c in columns
+        ],
+        *keys,
     )
+    unquoted = cut.select(*[unquote(F.col(c)).alias(c) for c in columns], "source_file", "line_no")
+    texts = unquoted.select(*[_null_if_token(F.col(c)).alias(c) for c in columns], "source_file", "line_no")
+    return texts.select(*[_typed(c) for c in columns], "source_file", "line_no")
 
 
 def drop_file_audit(lines: DataFrame) -> DataFrame:
