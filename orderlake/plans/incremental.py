@@ -189,8 +189,10 @@ def apply_drop_files(
     """
     applied = table.applied_loads(spark)
     start = table.cutoff(spark)
-    rows = file_fact_rows(parsed)
     pending = materialize(files.join(applied, files["file_name"] == applied[LOAD_COLUMN], "left_anti"))
+    # Parsed and gated once: both the per-file cut-offs and the append read it.
+    mine = parsed.join(pending.select(F.col("file_name").alias("source_file")), "source_file", "left_semi")
+    rows = materialize(file_fact_rows(mine))
     cuts = file_cutoffs(rows, pending, start)
     keyed = rows.join(cuts, rows["source_file"] == cuts["file_name"], "inner")
     keep = F.col("_cutoff").isNull() | (F.col("Order_Date") > F.col("_cutoff"))
