@@ -57,7 +57,7 @@ def test_incremental_load_twice_appends_once(spark, sf001, tmp_path):
     assert later == 0
 
 
-def test_clustered_layout_prunes_years(spark, sf001, tmp_path):
+def test_clustered_layout_prunes_years(spark, sf001, tmp_path, capsys):
     fact = etl.build_fact(etl.checked_extract(order_extract(spark, sf001)))
     path = str(tmp_path / "clustered")
     written = replace_clustered(fact, path, partitions=4)
@@ -65,7 +65,8 @@ def test_clustered_layout_prunes_years(spark, sf001, tmp_path):
     assert written == back.count() == fact.count()
     years = sorted(os.listdir(path))
     assert "order_year=__HIVE_DEFAULT_PARTITION__" in years and "order_year=2021" in years
-    plan = back.where(F.col("order_year") == 2021)._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(order_year" in plan
+    capsys.readouterr()
+    back.where(F.col("order_year") == 2021).explain()
+    assert "PartitionFilters: [isnotnull(order_year" in capsys.readouterr().out
     rows = back.where(F.col("order_year") == 2021).select(F.input_file_name().alias("f")).distinct().collect()
     assert rows and all("order_year=2021" in r["f"] for r in rows)
