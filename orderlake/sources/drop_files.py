@@ -107,7 +107,9 @@ def header_positions(lines: DataFrame, columns: Sequence[str] = EXTRACT_COLUMNS)
     )
 
 
-def classify_lines(lines: DataFrame, columns: Sequence[str] = EXTRACT_COLUMNS) -> DataFrame:
+def classify_lines(
+    lines: DataFrame, columns: Sequence[str] = EXTRACT_COLUMNS, few_files: bool = False
+) -> DataFrame:
     """Every line with its file's header facts and a verdict.
 
     Adds ``_accepted`` (the file's header has the required columns; false when
@@ -117,8 +119,14 @@ def classify_lines(lines: DataFrame, columns: Sequence[str] = EXTRACT_COLUMNS) -
     The fields are split before the join with the header table, so they are a
     plain column above the join: filters that later test parsed values are
     evaluated on that column instead of splitting the line once more.
+
+    ``few_files`` says the caller knows the lines come from a bounded number
+    of files (a streaming micro-batch), so the header table, one row per
+    file, is broadcast without waiting for adaptive execution to measure it.
     """
     heads = header_positions(lines, columns)
+    if few_files:
+        heads = F.broadcast(heads)
     split = lines.withColumn("_fields", split_fields(F.col("line")))
     joined = split.join(heads, "file_name", "left")
     accepted = F.coalesce(F.col("_accepted"), F.lit(False))
@@ -141,7 +149,9 @@ def _typed(name: str) -> Column:
     return v
 
 
-def parse_drop_files(lines: DataFrame, columns: Sequence[str] = EXTRACT_COLUMNS) -> DataFrame:
+def parse_drop_files(
+    lines: DataFrame, columns: Sequence[str] = EXTRACT_COLUMNS, few_files: bool = False
+) -> DataFrame:
     """Typed order-line rows of every kept line of every accepted file, with
     ``source_file`` and ``line_no``. Repeated lines each give a row.
 
@@ -150,7 +160,11 @@ def parse_drop_files(lines: DataFrame, columns: Sequence[str] = EXTRACT_COLUMNS)
     Every value is computed once and read by the next step, which keeps the
     generated code per step small enough for the JIT compiler.
     """
-    classified = classify_lines(lines, columns)
+    return typed_rows(classify_lines(lines, columns, few_files), columns)
+
+
+def typed_rows(classified: DataFrame, columns: Sequence[str] = EXTRACT_COLUMNS) -> DataFrame:
+    """The typed rows of the kept lines of already classified lines."""
     kept = classified.where(F.col("_kind") == "kept")
     keys = [F.col("file_name").alias("source_file"), F.col("line_no").cast(T.LongType()).alias("line_no")]
     cut = kept.select(
@@ -184,6 +198,10 @@ def drop_quarantine(lines: DataFrame) -> DataFrame:
     """Every line held back, with why: 'missing_columns' for the data lines
     of a rejected file, 'field_count' for a data line whose field count
     differs from its header's. Headers and blank lines never appear."""
-    classified = classify_lines(lines)
+    return held_lines(classify_lines(lines))
+
+
+def held_lines(classified: DataFrame) -> DataFrame:
+    """The quarantine rows of already classified lines."""
     held = classified.where(F.col("_kind").isin("missing_columns", "field_count"))
     return held.select("file_name", F.col("line_no").cast(T.LongType()), "line", F.col("_kind").alias("reason"))

@@ -115,10 +115,11 @@ class DropStreamFolders:
         return self.path(f"_checkpoints/{stage}")
 
 
-def gated_fact_rows(lines: DataFrame) -> DataFrame:
-    """Fact rows of whole drop files: kept lines of accepted files, rows
-    missing Sales or Profit dropped, dates parsed, Profit_Margin added."""
-    parsed = drop_files.parse_drop_files(lines).select(*EXTRACT_COLUMNS)
+def gated_fact_rows(classified: DataFrame) -> DataFrame:
+    """Fact rows of classified lines of whole drop files: kept lines of
+    accepted files, rows missing Sales or Profit dropped, dates parsed,
+    Profit_Margin added."""
+    parsed = drop_files.typed_rows(classified).select(*EXTRACT_COLUMNS)
     gated = parsed.where(~is_missing("Sales") & ~is_missing("Profit"))
     return coerce_dates(gated).withColumn("Profit_Margin", margin_or_zero("Profit", "Sales"))
 
@@ -129,8 +130,14 @@ def _replace(df: DataFrame, path: str) -> None:
 
 def _parse_batch(folders: DropStreamFolders):
     def run(batch: DataFrame, batch_id: int) -> None:
-        _replace(gated_fact_rows(batch), f"{folders.staging}/batch_{batch_id}")
-        _replace(drop_files.drop_quarantine(batch), f"{folders.quarantine}/batch_{batch_id}")
+        # A micro-batch holds at most files_per_batch whole files: classify
+        # its lines once, keep them for the two writes, then let them go.
+        classified = drop_files.classify_lines(batch, few_files=True).persist()
+        try:
+            _replace(gated_fact_rows(classified), f"{folders.staging}/batch_{batch_id}")
+            _replace(drop_files.held_lines(classified), f"{folders.quarantine}/batch_{batch_id}")
+        finally:
+            classified.unpersist()
 
     return run
 
@@ -160,7 +167,7 @@ def _run_available(stream_writer) -> None:
     query.awaitTermination()
 
 
-def run_drop_stream(spark: SparkSession, landing: str, folders: DropStreamFolders, files_per_batch: int = 1) -> None:
+def run_drop_stream(spark: SparkSession, landing: str, folders: DropStreamFolders, files_per_batch: int = 8) -> None:
     """Process every line file under ``landing`` (a folder or a glob such as
     ``landing/*``) not processed yet, through the three stages, and return
     when all are loaded. Files are taken oldest first. Safe to call again at
