@@ -28,6 +28,9 @@ from pyspark.sql import functions as F
 from orderlake.session import materialize, shuffle_partitions
 
 _BUCKET = "_range_bucket"
+#: Upper bound on the number of value ranges: enough parallelism for the
+#: window, while the bucket expression stays a small comparison tree.
+MAX_BUCKETS = 512
 
 
 def _rank_tree(v: Column, bounds: Sequence[float], lo: int, hi: int) -> Column:
@@ -89,7 +92,7 @@ def running_total(
     one quantile sketch is kept per value.
     """
     spark = df.sparkSession
-    k = max(1, buckets or shuffle_partitions(spark))
+    k = max(1, min(MAX_BUCKETS, buckets or shuffle_partitions(spark)))
     base = df if already_materialized else materialize(df)
     bounds = _boundaries(base, order_col, k, by)
     v = F.col(order_col)

@@ -79,9 +79,8 @@ def replace_clustered(df: DataFrame, path: str, partitions: int | None = None) -
     """
     with_year = df.withColumn("order_year", F.year("Order_Date"))
     spread = F.xxhash64(*[F.col("`" + c + "`") for c in df.columns])
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    laid_out = (
-        with_year.repartitionByRange(n, "order_year", "Customer_Name", spread)
-        .sortWithinPartitions("order_year", "Customer_Name")
-    )
+    keys = ("order_year", "Customer_Name", spread)
+    # Without a fixed count, adaptive execution sizes the range partitions.
+    ranged = with_year.repartitionByRange(partitions, *keys) if partitions else with_year.repartitionByRange(*keys)
+    laid_out = ranged.sortWithinPartitions("order_year", "Customer_Name")
     return replace_table(laid_out, path, partition_by=("order_year",))
