@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -150,39 +150,65 @@ def unparsed_dates(gated: DataFrame, cols: Sequence[str] = DATE_COLUMNS) -> Data
     return bad.groupBy("column", "raw_text").agg(F.count(F.lit(1)).cast(T.LongType()).alias("rows"))
 
 
-def constraint_check(fact: DataFrame, margin_tolerance: float = 0.01) -> DataFrame:
-    """Violations per rule of a loaded fact table, with passed = no violation.
-
-    Rules: sales_present, profit_present, sales_non_negative,
-    discount_fraction (a present Discount outside 0..1), rows_distinct (rows
-    beyond the first of each set of identical rows) and margin_matches (stored
-    Profit_Margin more than ``margin_tolerance`` away from the load rule).
-    Every rule but rows_distinct is one pass of conditional counts; the
-    duplicate rule shares a grouped pass over all columns.
+def check_constraints(df: DataFrame, rules: dict[str, Column], distinct_rows: bool = True) -> DataFrame:
+    """Violations per rule, with passed = no violation.
+
+    ``rules`` maps a rule name to a condition that is true on a violating row;
+    a null condition is not a violation. With ``distinct_rows`` a rule
+    'rows_distinct' also counts the rows beyond the first of each set of
+    identical rows (null equal to null). Every rule is counted in one grouped
+    pass over all columns, each group weighted by its copies, so repeated rows
+    count each time in the other rules.
     """
-    m = F.when(F.col("Sales") == 0, F.lit(0.0)).otherwise(F.col("Profit") / F.col("Sales") * 100.0)
-    checks = [
-        ("sales_present", is_missing("Sales")),
-        ("profit_present", is_missing("Profit")),
-        ("sales_non_negative", F.col("Sales") < 0),
-        ("discount_fraction", F.col("Discount").isNotNull() & ((F.col("Discount") < 0) | (F.col("Discount") > 1))),
-        ("margin_matches", F.abs(F.col("Profit_Margin") - m) > F.lit(margin_tolerance)),
-    ]
-    groups = fact.groupBy(*_all(fact)).agg(F.count(F.lit(1)).alias("_copies"))
-    per_group = [F.sum(F.when(cond, F.col("_copies")).otherwise(0)).alias(name) for name, cond in checks]
-    counts = groups.agg(*per_group, F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("rows_distinct"))
-    order = ["sales_present", "profit_present", "sales_non_negative", "discount_fraction", "rows_distinct", "margin_matches"]
-    rows = counts.select(
+    groups = df.groupBy(*_all(df)).agg(F.count(F.lit(1)).alias("_copies"))
+    counts = [F.sum(F.when(cond, F.col("_copies")).otherwise(0)).alias(name) for name, cond in rules.items()]
+    names = list(rules)
+    if distinct_rows:
+        counts.append(F.sum(F.col("_copies") - 1).alias("rows_distinct"))
+        names.append("rows_distinct")
+    totals = groups.agg(*counts)
+    rows = totals.select(
         F.inline(
             F.array(
                 *[
                     F.struct(
                         F.lit(name).alias("rule"),
-                        F.coalesce(F.col(name), F.lit(0)).cast(T.LongType()).alias("violations"),
+                        F.coalesce(F.col(f"`{name}`"), F.lit(0)).cast(T.LongType()).alias("violations"),
                     )
-                    for name in order
+                    for name in names
                 ]
             )
         )
     )
     return rows.select("rule", "violations", (F.col("violations") == 0).alias("passed"))
+
+
+def load_rules(margin_tolerance: float = 0.01) -> dict[str, Column]:
+    """The fact table's promises and value rules, in report order:
+    sales_present, profit_present, sales_non_negative, discount_fraction (a
+    present Discount outside 0..1) and margin_matches (stored Profit_Margin
+    more than ``margin_tolerance`` away from the load rule)."""
+    expected = F.when(F.col("Sales") == 0, F.lit(0.0)).otherwise(F.col("Profit") / F.col("Sales") * 100.0)
+    return {
+        "sales_present": is_missing("Sales"),
+        "profit_present": is_missing("Profit"),
+        "sales_non_negative": F.col("Sales") < 0,
+        "discount_fraction": F.col("Discount").isNotNull() & ((F.col("Discount") < 0) | (F.col("Discount") > 1)),
+        "margin_matches": F.abs(F.col("Profit_Margin") - expected) > F.lit(margin_tolerance),
+    }
+
+
+#: Order of the rules in the constraint report.
+CONSTRAINT_ORDER = (
+    "sales_present", "profit_present", "sales_non_negative", "discount_fraction", "rows_distinct", "margin_matches",
+)
+
+
+def constraint_check(fact: DataFrame, margin_tolerance: float = 0.01) -> DataFrame:
+    """The loaded fact table checked against :func:`load_rules` and for
+    repeated rows, one row per rule in :data:`CONSTRAINT_ORDER`."""
+    checked = check_constraints(fact, load_rules(margin_tolerance))
+    order = F.lit(None).cast("int")
+    for i, name in enumerate(CONSTRAINT_ORDER):
+        order = F.when(F.col("rule") == name, F.lit(i)).otherwise(order)
+    return checked.orderBy(order).select("rule", "violations", "passed")

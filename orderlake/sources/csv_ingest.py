@@ -60,6 +60,8 @@ def csv_ingest(
         .option("escape", '"')
         .option("multiLine", multi_line)
         .option("mode", "PERMISSIVE")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
     )
     raw = reader.csv(path)
     wanted = dict(EXPORT_TYPES if types is None else types)

@@ -133,3 +133,10 @@ def test_batch_continues_after_a_failing_report(spark, tmp_path):
     status = collect(batches.run_reports(spark, df, str(tmp_path / "out"), items))
     assert status == [("summary", 1, "ok", 1), ("broken", 2, "failed", None), ("trend", 3, "ok", 1)]
     assert spark.read.parquet(str(tmp_path / "out" / "trend")).count() == 1
+
+
+def test_caller_rules_count_each_copy(spark):
+    df = fact(spark, [row(sales=-1.0), row(sales=-1.0), row(sales=5.0, discount=None), row(sales=None)])
+    rules = {"negative_sales": F.col("Sales") < 0, "no_discount": F.col("Discount").isNull()}
+    got = collect(quality.check_constraints(df, rules))
+    assert got == [("negative_sales", 2, False), ("no_discount", 1, False), ("rows_distinct", 1, False)]
