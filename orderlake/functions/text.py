@@ -9,8 +9,6 @@ from __future__ import annotations
 
 import unicodedata
 
-import pandas as pd
-
 
 def fold_text(s: str | None) -> str | None:
     """Compatibility-decompose (NFKD), drop combining marks, lower-case.
@@ -24,13 +22,23 @@ def fold_text(s: str | None) -> str | None:
     return "".join(ch for ch in decomposed if not unicodedata.combining(ch)).lower()
 
 
-def _fold_series(names: pd.Series) -> pd.Series:
-    return names.map(fold_text, na_action="ignore")
-
-
 def fold_name(col):
-    """Pandas UDF column: the folded form of a name column."""
+    """Pandas UDF column: the folded form of a name column.
+
+    The UDF body is defined here, with its imports inside, so it travels to
+    the Python workers by value and needs nothing but the standard library
+    and pandas there.
+    """
     from pyspark.sql import functions as F
     from pyspark.sql import types as T
 
-    return F.pandas_udf(_fold_series, T.StringType())(col)
+    def fold_series(names):
+        import unicodedata as ud
+
+        def fold(s):
+            decomposed = ud.normalize("NFKD", s)
+            return "".join(ch for ch in decomposed if not ud.combining(ch)).lower()
+
+        return names.map(fold, na_action="ignore")
+
+    return F.pandas_udf(fold_series, T.StringType())(col)

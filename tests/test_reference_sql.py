@@ -22,6 +22,7 @@ UNORDERED = {
     "load_fact",
     "unparsed_dates",
     "incremental_load",
+    "clustered_load",
 }
 
 
