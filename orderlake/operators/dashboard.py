@@ -24,11 +24,14 @@ def kpi_cards(orders: DataFrame) -> DataFrame:
     """The three headline figures as display text, in card order:
     'Total Sales' and 'Total Profit' as '$1,234', 'Margin %' as '8.0%'."""
     summary = reports.executive_summary(orders)
+    def card(i, label, value):
+        return F.struct(F.lit(i).alias("i"), F.lit(label).alias("label"), value.alias("value"))
+
     cards = summary.select(
         F.array(
-            F.struct(F.lit(0).alias("i"), F.lit("Total Sales").alias("label"), money_text("total_sales").alias("value")),
-            F.struct(F.lit(1).alias("i"), F.lit("Total Profit").alias("label"), money_text("total_profit").alias("value")),
-            F.struct(F.lit(2).alias("i"), F.lit("Margin %").alias("label"), percent_text("margin_pct").alias("value")),
+            card(0, "Total Sales", money_text("total_sales")),
+            card(1, "Total Profit", money_text("total_profit")),
+            card(2, "Margin %", percent_text("margin_pct")),
         ).alias("cards")
     )
     return cards.select(F.inline("cards")).orderBy("i").select("label", "value")

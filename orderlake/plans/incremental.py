@@ -46,7 +46,8 @@ class GrowingTable:
         """Make sure the increments folder exists (an empty commit), so the
         table can be read before its first load."""
         schema = self.base(spark).schema
-        empty = spark.createDataFrame([], T.StructType(list(schema.fields) + [T.StructField(LOAD_COLUMN, T.StringType())]))
+        full = T.StructType(list(schema.fields) + [T.StructField(LOAD_COLUMN, T.StringType())])
+        empty = spark.createDataFrame([], full)
         empty.write.mode("append").partitionBy(LOAD_COLUMN).parquet(self.increments_dir)
         return self
 

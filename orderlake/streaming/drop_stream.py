@@ -187,7 +187,8 @@ def run_drop_stream(spark: SparkSession, landing: str, folders: DropStreamFolder
     loaded = spark.readStream.schema(FACT_SCHEMA).parquet(f"{folders.fact}/*")
     pairs = loaded.where(F.col("Order_ID").isNotNull()).select("Region", "Order_ID").dropDuplicates()
     _run_available(
-        pairs.writeStream.foreachBatch(_orders_batch(folders)).option("checkpointLocation", folders.checkpoint("orders"))
+        pairs.writeStream.foreachBatch(_orders_batch(folders))
+        .option("checkpointLocation", folders.checkpoint("orders"))
     )
 
 

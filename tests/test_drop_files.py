@@ -114,9 +114,8 @@ ODD_LINES = [
 
 def test_made_up_drop_lines(spark):
     when = dt.datetime(2025, 1, 5, 3, 0)
-    lines = spark.createDataFrame(
-        [(f, n, line, when) for f, n, line in ODD_LINES], "file_name string, line_no long, line string, received_at timestamp_ntz"
-    )
+    schema = "file_name string, line_no long, line string, received_at timestamp_ntz"
+    lines = spark.createDataFrame([(f, n, line, when) for f, n, line in ODD_LINES], schema)
     kept = {r["Order_ID"]: r for r in drop_files.parse_drop_files(lines).collect()}
     assert set(kept) == {"A1", "A2", "A5"}
     assert kept["A1"]["Product_Name"] == 'Desk, "Oak"' and kept["A1"]["Sales"] == 10.5

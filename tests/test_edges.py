@@ -45,9 +45,8 @@ def test_identical_rows_with_null(spark):
 
 
 def test_rows_differing_only_in_bad_date_text_both_survive(spark):
-    df = spark.createDataFrame(
-        [("A", "bad", 1.0, 1.0), ("A", "??", 1.0, 1.0)], "Order_ID string, Order_Date string, Sales double, Profit double"
-    )
+    schema = "Order_ID string, Order_Date string, Sales double, Profit double"
+    df = spark.createDataFrame([("A", "bad", 1.0, 1.0), ("A", "??", 1.0, 1.0)], schema)
     gated = quality.drop_critical_nulls(quality.drop_duplicates(df))
     out = transform.coerce_dates(gated, cols=["Order_Date"])
     assert out.count() == 2 and out.where(F.col("Order_Date").isNull()).count() == 2
