@@ -162,36 +162,73 @@ def _orders_batch(folders: DropStreamFolders):
     return run
 
 
-def _run_available(stream_writer) -> None:
-    query = stream_writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-
-
-def run_drop_stream(spark: SparkSession, landing: str, folders: DropStreamFolders, files_per_batch: int = 8) -> None:
-    """Process every line file under ``landing`` (a folder or a glob such as
-    ``landing/*``) not processed yet, through the three stages, and return
-    when all are loaded. Files are taken oldest first. Safe to call again at
-    any time: each stage resumes from its checkpoint."""
+def _parse_query(spark: SparkSession, landing: str, folders: DropStreamFolders, files_per_batch: int):
     lines = spark.readStream.schema(LINES_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
-    _run_available(
-        lines.writeStream.foreachBatch(_parse_batch(folders)).option("checkpointLocation", folders.checkpoint("parse"))
+    return lines.writeStream.foreachBatch(_parse_batch(folders)).option(
+        "checkpointLocation", folders.checkpoint("parse")
     )
 
+
+def _load_query(spark: SparkSession, folders: DropStreamFolders):
     staged = spark.readStream.schema(FACT_SCHEMA).parquet(f"{folders.staging}/*")
-    _run_available(
+    return (
         staged.dropDuplicates()
         .writeStream.foreachBatch(_load_batch(folders))
         .option("checkpointLocation", folders.checkpoint("load"))
     )
 
+
+def _orders_query(spark: SparkSession, folders: DropStreamFolders):
     loaded = spark.readStream.schema(FACT_SCHEMA).parquet(f"{folders.fact}/*")
     pairs = loaded.where(F.col("Order_ID").isNotNull()).select("Region", "Order_ID").dropDuplicates()
-    _run_available(
-        pairs.writeStream.foreachBatch(_orders_batch(folders))
-        .option("checkpointLocation", folders.checkpoint("orders"))
+    return pairs.writeStream.foreachBatch(_orders_batch(folders)).option(
+        "checkpointLocation", folders.checkpoint("orders")
     )
 
 
+def _ensure_folders(spark: SparkSession, folders: DropStreamFolders) -> None:
+    """Create the staging and fact folders empty if they are not there yet, so
+    the downstream stages can start before the first batch arrives."""
+    for path in (f"{folders.staging}/batch_init", f"{folders.fact}/batch_init"):
+        spark.createDataFrame([], FACT_SCHEMA).write.mode("ignore").parquet(path)
+
+
+def run_drop_stream(spark: SparkSession, landing: str, folders: DropStreamFolders, files_per_batch: int = 8) -> None:
+    """Process every line file under ``landing`` (a folder or a glob such as
+    ``landing/*``) not processed yet, through the three stages, and return
+    when all are loaded. Files are taken oldest first. Safe to call again at
+    any time: each stage resumes from its checkpoint."""
+    _ensure_folders(spark, folders)
+    for query in (
+        _parse_query(spark, landing, folders, files_per_batch),
+        _load_query(spark, folders),
+        _orders_query(spark, folders),
+    ):
+        query.trigger(availableNow=True).start().awaitTermination()
+
+
+def start_drop_stream(
+    spark: SparkSession,
+    landing: str,
+    folders: DropStreamFolders,
+    files_per_batch: int = 8,
+    every: str = "1 minute",
+) -> list:
+    """Start the three stages as continuously running queries that look for
+    new files ``every`` interval, and return their handles (stop them with
+    ``query.stop()``). They share the checkpoints of :func:`run_drop_stream`,
+    so either way of running continues the other's progress."""
+    _ensure_folders(spark, folders)
+    return [
+        writer.trigger(processingTime=every).start()
+        for writer in (
+            _parse_query(spark, landing, folders, files_per_batch),
+            _load_query(spark, folders),
+            _orders_query(spark, folders),
+        )
+    ]
+
+
 # Readers of the stream's results
 
 
