@@ -141,6 +141,12 @@ def stage_row_audit(extract: DataFrame) -> DataFrame:
     )
 
 
+def pipeline_audit(raw: DataFrame) -> DataFrame:
+    """The reload's stage counts as a (metric, value) table; see
+    :func:`stage_row_audit`."""
+    return stage_row_audit(raw)
+
+
 def unparsed_dates(gated: DataFrame, cols: Sequence[str] = DATE_COLUMNS) -> DataFrame:
     """Date texts of gated rows that the load turns into null, counted per
     (column, raw_text); a null text counts under a null raw_text."""

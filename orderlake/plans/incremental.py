@@ -95,6 +95,15 @@ def after_cutoff(rows: DataFrame, cutoff) -> DataFrame:
     return rows.where(F.col("Order_Date") > F.lit(cutoff))
 
 
+def incremental_load(new: DataFrame, existing: DataFrame) -> DataFrame:
+    """The rows of ``new`` to append to ``existing``: those dated strictly
+    after the latest non-null Order_Date of ``existing`` (all of them when it
+    has none). The cut-off is one aggregate, read as a scalar subquery, so the
+    whole selection stays one plan."""
+    cutoff = existing.agg(F.max("Order_Date")).scalar()
+    return new.where(cutoff.isNull() | (F.col("Order_Date") > cutoff))
+
+
 def append_after_cutoff(spark: SparkSession, table: GrowingTable, new_rows: DataFrame, load: str) -> DataFrame:
     """Append the ``new_rows`` dated after the table's cut-off as load ``load``
     and return the rows appended. Running it again appends nothing new: the

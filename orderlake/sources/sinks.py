@@ -84,3 +84,22 @@ def replace_clustered(df: DataFrame, path: str, partitions: int | None = None) -
     ranged = with_year.repartitionByRange(partitions, *keys) if partitions else with_year.repartitionByRange(*keys)
     laid_out = ranged.sortWithinPartitions("order_year", "Customer_Name")
     return replace_table(laid_out, path, partition_by=("order_year",))
+
+
+def load_fact(df: DataFrame, target: str) -> int:
+    """Replace the fact table at ``target`` with ``df``, schema included and no
+    index column added; returns the rows written. Running it again with the
+    same rows leaves the same table."""
+    return replace_table(df, target)
+
+
+def load_summary(df: DataFrame, target: str) -> int:
+    """Replace the segment summary table at ``target``; returns the rows
+    written. Build ``df`` from the fact table as written, so the two agree."""
+    return replace_table(df, target)
+
+
+def clustered_load(df: DataFrame, target: str) -> int:
+    """Replace the fact table at ``target`` in the order-year and customer
+    layout of :func:`replace_clustered`; returns the rows written."""
+    return replace_clustered(df, target)

@@ -70,3 +70,12 @@ def test_clustered_layout_prunes_years(spark, sf001, tmp_path, capsys):
     assert "PartitionFilters: [isnotnull(order_year" in capsys.readouterr().out
     rows = back.where(F.col("order_year") == 2021).select(F.input_file_name().alias("f")).distinct().collect()
     assert rows and all("order_year=2021" in r["f"] for r in rows)
+
+
+def test_incremental_selection_matches_literal_cutoff(spark, sf001):
+    existing = spark.read.parquet(table_path(sf001, "warehouse_orders"))
+    new = quality.fact_rows(order_extract(spark, sf001)).select(*FACT_COLUMNS)
+    cutoff = existing.agg(F.max("Order_Date")).first()[0]
+    assert incremental.incremental_load(new, existing).count() == incremental.after_cutoff(new, cutoff).count()
+    empty = existing.limit(0)
+    assert incremental.incremental_load(new, empty).count() == new.count()
