@@ -38,6 +38,39 @@ def _profit_sum():
     return F.sum("Profit").alias("_P")
 
 
+#: Column of a report cube holding how many order lines each row stands for.
+LINES = "_lines"
+
+
+def _line_count(df: DataFrame):
+    """Order lines behind the rows being aggregated: one per row of the fact
+    table, or the stored count per row of a report cube."""
+    return F.sum(LINES) if LINES in df.columns else F.count(F.lit(1))
+
+
+def report_cube(orders: DataFrame) -> DataFrame:
+    """Sales, profit and line counts per (order month, Category, Region,
+    Sub_Category, Discount), with Order_Date cut to the first of its month.
+
+    Every report that groups only by these keys (or by the month or year of
+    Order_Date) gives the same result on the cube as on the fact table, so a
+    batch can scan the fact table once for all of them. The cube's size is
+    bounded by the business dimensions (months x categories x regions x
+    sub-categories x discount rates), not by the number of order lines.
+    """
+    return orders.groupBy(
+        F.date_trunc("month", F.col("Order_Date")).cast("timestamp_ntz").alias("Order_Date"),
+        "Category",
+        "Region",
+        "Sub_Category",
+        "Discount",
+    ).agg(
+        F.sum("Sales").alias("Sales"),
+        F.sum("Profit").alias("Profit"),
+        F.count(F.lit(1)).alias(LINES),
+    )
+
+
 def executive_summary(orders: DataFrame) -> DataFrame:
     """Grand totals: total_sales, total_profit and margin_pct in one row (all
     null on an empty table)."""
@@ -180,7 +213,7 @@ def negative_margin_subcategories(orders: DataFrame) -> DataFrame:
 def discount_impact(orders: DataFrame) -> DataFrame:
     """Per exact Discount value: line count, sales, profit and average profit
     per line, discount ascending with the null discount first."""
-    t = orders.groupBy("Discount").agg(F.count(F.lit(1)).alias("_n"), _sales_sum(), _profit_sum())
+    t = orders.groupBy("Discount").agg(_line_count(orders).alias("_n"), _sales_sum(), _profit_sum())
     return t.select(
         "Discount",
         F.col("_n").cast(T.LongType()).alias("order_count"),

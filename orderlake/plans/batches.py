@@ -2,10 +2,16 @@
 
 A batch runs its items in order. Spark is lazy, so each item's action (its
 write) runs inside the item's own error handler: a failing report is recorded
-as 'failed' and the next one still runs. Each item is an independent plan
-over the fact table; Parquet column pruning means each reads only the columns
-it needs, so nothing is cached between items (at scale the fact table would
-not fit in memory anyway).
+as 'failed' and the next one still runs.
+
+Most reports group only by order month or year, category, region,
+sub-category or discount. A batch scans the fact table once for all of them:
+it writes a report cube (sums and line counts at that grain, see
+:func:`orderlake.operators.reports.report_cube`) to the checkpoint folder and
+runs those reports on it. Reports that need customers or order ids read the
+fact table themselves, with Parquet column pruning. Nothing is cached in
+memory: at scale the fact table would not fit, and the cube is on reliable
+storage.
 """
 
 from __future__ import annotations
@@ -17,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from orderlake.operators import dashboard, reports
+from orderlake.session import materialize
 from orderlake.sources.sinks import replace_table
 
 log = logging.getLogger(__name__)
@@ -49,6 +56,26 @@ CHART_DATASETS: tuple[tuple[str, Item], ...] = (
     ("loss_making_segments", reports.loss_making_segments),
 )
 
+#: Items that group only by month, year, Category, Region, Sub_Category or
+#: Discount, and so give the same result on a report cube.
+CUBE_ITEMS = frozenset(
+    {
+        reports.executive_summary,
+        reports.monthly_trend,
+        reports.yoy_growth,
+        reports.significant_segments,
+        reports.negative_margin_subcategories,
+        reports.discount_impact,
+        reports.loss_making_segments,
+        dashboard.kpi_cards,
+        dashboard.yoy_series,
+        dashboard.segment_profitability,
+        dashboard.profit_matrix,
+        dashboard.subcategory_margins,
+        dashboard.discount_series,
+    }
+)
+
 STATUS_SCHEMA = T.StructType(
     [
         T.StructField("report", T.StringType()),
@@ -70,29 +97,44 @@ def warehouse_query(spark: SparkSession, tables: dict[str, DataFrame], sql: str)
     return spark.sql(sql)
 
 
-def _result(spark: SparkSession, orders: DataFrame, item: Item) -> DataFrame:
+def _result(spark: SparkSession, orders: DataFrame, item: Item, cube: DataFrame | None = None) -> DataFrame:
     if isinstance(item, str):
         return warehouse_query(spark, {"warehouse_orders": orders}, item)
+    if cube is not None and item in CUBE_ITEMS:
+        return item(cube)
     return item(orders)
 
 
+def _shared_cube(orders: DataFrame, items: Sequence[tuple[str, Item]]) -> DataFrame | None:
+    """One materialized report cube when two or more items can use it."""
+    if sum(1 for _, item in items if not isinstance(item, str) and item in CUBE_ITEMS) < 2:
+        return None
+    return materialize(reports.report_cube(orders))
+
+
 def run_reports(
     spark: SparkSession,
     orders: DataFrame,
     out_dir: str,
     items: Sequence[tuple[str, Item]] = BUSINESS_REPORTS,
+    share_scans: bool = True,
 ) -> DataFrame:
     """Run each (name, report) in order over ``orders`` and write its result to
     ``out_dir/<name>``, replacing an earlier result. A report is a function of
     the fact table or a SQL text over the view ``warehouse_orders``.
 
+    With ``share_scans``, the reports that only group by month, year,
+    category, region, sub-category or discount read one report cube built by
+    a single scan of the fact table, instead of scanning it each.
+
     Returns one (report, seq, status, row_count) row per item; row_count is
     null for a failed report.
     """
+    cube = _shared_cube(orders, items) if share_scans else None
     status = []
     for seq, (name, item) in enumerate(items, start=1):
         try:
-            rows = replace_table(_result(spark, orders, item), f"{out_dir.rstrip('/')}/{name}")
+            rows = replace_table(_result(spark, orders, item, cube), f"{out_dir.rstrip('/')}/{name}")
             status.append((name, seq, "ok", rows))
         except Exception as err:
             log.warning("report %s failed: %s", name, err)
@@ -105,11 +147,15 @@ def build_datasets(
     orders: DataFrame,
     out_dir: str,
     items: Sequence[tuple[str, Item]] = CHART_DATASETS,
+    share_scans: bool = True,
 ) -> DataFrame:
     """Write each chart dataset to ``out_dir/<name>``, replacing the previous
-    version, and return one (dataset, row_count) row per dataset."""
+    version, and return one (dataset, row_count) row per dataset. With
+    ``share_scans``, datasets that a report cube can answer read one cube
+    built by a single scan of the fact table."""
+    cube = _shared_cube(orders, items) if share_scans else None
     written = []
     for name, item in items:
-        rows = replace_table(_result(spark, orders, item), f"{out_dir.rstrip('/')}/{name}")
+        rows = replace_table(_result(spark, orders, item, cube), f"{out_dir.rstrip('/')}/{name}")
         written.append((name, rows))
     return spark.createDataFrame(written, DATASET_SCHEMA)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions import month_text
 from orderlake.operators import dashboard, quality, reports
+from orderlake.plans import batches
 from orderlake.sources.tables import order_extract, warehouse_orders
 
 
@@ -74,3 +75,20 @@ def test_gate_laws_on_generated_rows(spark, rows):
     dropped = once.count() - gated.count()
     assert df.count() == dups + dropped + gated.count()
     assert gated.where(quality.is_missing("Sales") | quality.is_missing("Profit")).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_batches_read_the_same_through_the_report_cube(spark, request, tmp_path, folder):
+    orders = warehouse_orders(spark, request.getfixturevalue(folder))
+    runs = ((batches.run_reports, batches.BUSINESS_REPORTS), (batches.build_datasets, batches.CHART_DATASETS))
+    for runner, items in runs:
+        shared, plain = tmp_path / f"{runner.__name__}_shared", tmp_path / f"{runner.__name__}_plain"
+        a = _rows(runner(spark, orders, str(shared), items, share_scans=True))
+        b = _rows(runner(spark, orders, str(plain), items, share_scans=False))
+        assert a == b
+        for name, _ in items:
+            x = _rows(spark.read.parquet(str(shared / name)))
+            y = _rows(spark.read.parquet(str(plain / name)))
+            assert len(x) == len(y), name
+            for r, s in zip(x, y):
+                assert r == pytest.approx(s, abs=0.0100001), name
