@@ -6,12 +6,12 @@ as 'failed' and the next one still runs.
 
 Most reports group only by order month or year, category, region,
 sub-category or discount. A batch scans the fact table once for all of them:
-it writes a report cube (sums and line counts at that grain, see
-:func:`orderlake.operators.reports.report_cube`) to the checkpoint folder and
-runs those reports on it. Reports that need customers or order ids read the
-fact table themselves, with Parquet column pruning. Nothing is cached in
-memory: at scale the fact table would not fit, and the cube is on reliable
-storage.
+it builds a report cube (sums and line counts at that grain, see
+:func:`orderlake.operators.reports.report_cube`), caches it for the length of
+the batch and runs those reports on it. The cube's size is bounded by the
+business dimensions, so caching it is safe at any data volume; the fact table
+itself is never cached. Reports that need customers or order ids read the
+fact table themselves, with Parquet column pruning.
 """
 
 from __future__ import annotations
@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from orderlake.operators import dashboard, reports
-from orderlake.session import materialize
 from orderlake.sources.sinks import replace_table
 
 log = logging.getLogger(__name__)
@@ -106,10 +105,17 @@ def _result(spark: SparkSession, orders: DataFrame, item: Item, cube: DataFrame
 
 
 def _shared_cube(orders: DataFrame, items: Sequence[tuple[str, Item]]) -> DataFrame | None:
-    """One materialized report cube when two or more items can use it."""
+    """One cached report cube when two or more items can use it. The cube is
+    small and one aggregation away from the fact table, so a lost executor's
+    share is simply recomputed."""
     if sum(1 for _, item in items if not isinstance(item, str) and item in CUBE_ITEMS) < 2:
         return None
-    return materialize(reports.report_cube(orders))
+    return reports.report_cube(orders).persist()
+
+
+def _release(cube: DataFrame | None) -> None:
+    if cube is not None:
+        cube.unpersist()
 
 
 def run_reports(
@@ -132,13 +138,16 @@ def run_reports(
     """
     cube = _shared_cube(orders, items) if share_scans else None
     status = []
-    for seq, (name, item) in enumerate(items, start=1):
-        try:
-            rows = replace_table(_result(spark, orders, item, cube), f"{out_dir.rstrip('/')}/{name}")
-            status.append((name, seq, "ok", rows))
-        except Exception as err:
-            log.warning("report %s failed: %s", name, err)
-            status.append((name, seq, "failed", None))
+    try:
+        for seq, (name, item) in enumerate(items, start=1):
+            try:
+                rows = replace_table(_result(spark, orders, item, cube), f"{out_dir.rstrip('/')}/{name}")
+                status.append((name, seq, "ok", rows))
+            except Exception as err:
+                log.warning("report %s failed: %s", name, err)
+                status.append((name, seq, "failed", None))
+    finally:
+        _release(cube)
     return spark.createDataFrame(status, STATUS_SCHEMA)
 
 
@@ -155,7 +164,10 @@ def build_datasets(
     built by a single scan of the fact table."""
     cube = _shared_cube(orders, items) if share_scans else None
     written = []
-    for name, item in items:
-        rows = replace_table(_result(spark, orders, item, cube), f"{out_dir.rstrip('/')}/{name}")
-        written.append((name, rows))
+    try:
+        for name, item in items:
+            rows = replace_table(_result(spark, orders, item, cube), f"{out_dir.rstrip('/')}/{name}")
+            written.append((name, rows))
+    finally:
+        _release(cube)
     return spark.createDataFrame(written, DATASET_SCHEMA)
