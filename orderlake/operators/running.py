@@ -31,6 +31,9 @@ _BUCKET = "_range_bucket"
 #: Upper bound on the number of value ranges: enough parallelism for the
 #: window, while the bucket expression stays a small comparison tree.
 MAX_BUCKETS = 512
+#: Ranges per shuffle partition by default. Ranges are hashed to tasks, so a
+#: few per task even out the load when two ranges land on the same task.
+BUCKETS_PER_PARTITION = 4
 
 
 def _rank_tree(v: Column, bounds: Sequence[float], lo: int, hi: int) -> Column:
@@ -92,7 +95,7 @@ def running_total(
     one quantile sketch is kept per value.
     """
     spark = df.sparkSession
-    k = max(1, min(MAX_BUCKETS, buckets or shuffle_partitions(spark)))
+    k = max(1, min(MAX_BUCKETS, buckets or BUCKETS_PER_PARTITION * shuffle_partitions(spark)))
     base = df if already_materialized else materialize(df)
     bounds = _boundaries(base, order_col, k, by)
     v = F.col(order_col)
