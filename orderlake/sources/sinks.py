@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.errors import AnalysisException
 
 
 def replace_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> int:
@@ -28,10 +28,6 @@ def replace_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ())
     return int(obs.get["rows"])
 
 
-def read_table_at(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read the committed Parquet table at ``path`` with ``schema`` (partition
     columns included); an absent folder reads as an empty table. Files of
