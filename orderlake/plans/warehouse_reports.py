@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.operators import approx, dashboard, discounts, profile, quality, reports
+from orderlake.operators import approx, audits, dashboard, discounts, profile, quality, reports
 from orderlake.plans import batches
 from orderlake.session import run_folder
 from orderlake.sources.tables import warehouse_orders
@@ -153,3 +153,14 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint folder."""
     out = run_folder(spark, "dashboard_refresh")
     return batches.build_datasets(spark, warehouse_orders(spark, data_dir), out)
+
+
+# Audits
+
+
+def ship_date_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.ship_date_anomalies(warehouse_orders(spark, data_dir))
+
+
+def customer_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.customer_name_variants(warehouse_orders(spark, data_dir))

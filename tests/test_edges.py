@@ -139,3 +139,23 @@ def test_caller_rules_count_each_copy(spark):
     rules = {"negative_sales": F.col("Sales") < 0, "no_discount": F.col("Discount").isNull()}
     got = collect(quality.check_constraints(df, rules))
     assert got == [("negative_sales", 2, False), ("no_discount", 1, False), ("rows_distinct", 1, False)]
+
+
+def test_customer_name_variants_match_brute_force(spark, sf001):
+    from orderlake.functions.text import fold_text
+    from orderlake.operators import audits
+    from orderlake.sources.tables import warehouse_orders
+
+    orders = warehouse_orders(spark, sf001)
+    pdf = orders.select("Customer_Name", "Sales").toPandas().dropna(subset=["Customer_Name"])
+    per_name = pdf.groupby("Customer_Name").agg(lines=("Sales", "size"), s=("Sales", "sum")).reset_index()
+    per_name["key"] = per_name["Customer_Name"].map(fold_text)
+    spellings = per_name.groupby("key")["Customer_Name"].transform("size")
+    want = sorted(
+        (r.key, r.Customer_Name, int(r.lines), round(r.s * 100) / 100)
+        for r in per_name[spellings > 1].itertuples()
+    )
+    got = [tuple(r) for r in audits.customer_name_variants(orders).collect()]
+    assert [g[:3] for g in got] == [w[:3] for w in want]
+    assert all(abs(g[3] - w[3]) <= 0.0100001 for g, w in zip(got, want))
+    assert got, "the tables hold second accounts spelled differently"
