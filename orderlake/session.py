@@ -26,15 +26,23 @@ def _conf(spark: SparkSession, key: str) -> str | None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, registering a fallback when unset."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
+    """Return the shared checkpoint folder, registering a fallback when unset.
+
+    A Spark Connect session has no SparkContext on the client; there the
+    server's ``spark.checkpoint.dir`` (or the warehouse fallback) is used as
+    configured.
+    """
     configured = _conf(spark, "spark.checkpoint.dir")
     if configured is None:
         warehouse = _conf(spark, "spark.sql.warehouse.dir") or "spark-warehouse"
         configured = warehouse.rstrip("/") + "/" + _WORK_SUBDIR
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        return configured
+    current = sc.getCheckpointDir()
+    if current:
+        return current
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
