@@ -1,0 +1,2 @@
+"""Structured Streaming load of arriving drop files, restart-safe, with
+running totals."""
