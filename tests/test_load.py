@@ -3,6 +3,7 @@ appends and the clustered layout."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -79,3 +80,18 @@ def test_incremental_selection_matches_literal_cutoff(spark, sf001):
     assert incremental.incremental_load(new, existing).count() == incremental.after_cutoff(new, cutoff).count()
     empty = existing.limit(0)
     assert incremental.incremental_load(new, empty).count() == new.count()
+
+
+def test_clustered_layout_splits_a_hot_customer(spark, tmp_path):
+    # Made-up rows: one customer holds a third of them, all in one year.
+    rows = [
+        (i, dt.datetime(2021, 1 + i % 12, 1), "HOT" if i % 3 == 0 else f"C{i % 500:03d}", float(i))
+        for i in range(3000)
+    ]
+    df = spark.createDataFrame(rows, "Row_ID long, Order_Date timestamp_ntz, Customer_Name string, Sales double")
+    path = str(tmp_path / "hot")
+    replace_clustered(df, path, partitions=8)
+    back = spark.read.parquet(path)
+    hot_files = back.where(F.col("Customer_Name") == "HOT").select(F.input_file_name()).distinct().count()
+    assert hot_files > 1
+    assert back.count() == 3000
