@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from orderlake.functions import is_missing
 from orderlake.functions.measures import margin_or_zero
+from orderlake.operators.keyed_join import join_per_key
 from orderlake.operators.transform import coerce_dates
 from orderlake.session import materialize
 from orderlake.sources.sinks import read_if_exists
@@ -203,8 +204,8 @@ def apply_drop_files(
     # Parsed and gated once: both the per-file cut-offs and the append read it.
     mine = parsed.join(pending.select(F.col("file_name").alias("source_file")), "source_file", "left_semi")
     rows = materialize(file_fact_rows(mine))
-    cuts = file_cutoffs(rows, pending, start)
-    keyed = rows.join(cuts, rows["source_file"] == cuts["file_name"], "inner")
+    cuts = file_cutoffs(rows, pending, start).withColumnRenamed("file_name", "source_file")
+    keyed = join_per_key(rows, cuts, "source_file", [c for c in FACT_COLUMNS if c != "Profit_Margin"])
     keep = F.col("_cutoff").isNull() | (F.col("Order_Date") > F.col("_cutoff"))
     appended = keyed.where(keep).select(*FACT_COLUMNS, F.col("source_file").alias(LOAD_COLUMN))
     table.append(appended)

@@ -12,9 +12,10 @@ Parsing stays inside the JVM:
   (commas and doubled quotes included) whole; a used field then loses its
   outer quotes and has doubled quotes turned into one;
 * each file's header becomes a row of column positions, joined to the file's
-  lines on file_name. That table has one row per file; adaptive execution
-  broadcasts it when it is small and otherwise splits a file holding many
-  lines across tasks (skew join), so a huge file is not one task;
+  lines on file_name. That table has one row per file; the join is salted by
+  line number (:mod:`orderlake.operators.keyed_join`), so a file holding a
+  large share of all lines is spread over many tasks, and adaptive execution
+  may still broadcast the header table when it is small;
 * values are picked by position, missing-value tokens become null and the
   measures are cast with ``try_cast`` (unreadable numbers become null).
 
@@ -30,6 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderlake.operators.keyed_join import join_per_key
 from orderlake.sources.tables import EXTRACT_COLUMNS
 
 #: Texts that mean "no value" in a drop file, besides the empty field.
@@ -125,10 +127,11 @@ def classify_lines(
     file, is broadcast without waiting for adaptive execution to measure it.
     """
     heads = header_positions(lines, columns)
-    if few_files:
-        heads = F.broadcast(heads)
     split = lines.withColumn("_fields", split_fields(F.col("line")))
-    joined = split.join(heads, "file_name", "left")
+    if few_files:
+        joined = split.join(F.broadcast(heads), "file_name", "left")
+    else:
+        joined = join_per_key(split, heads, "file_name", ["line_no"], how="left")
     accepted = F.coalesce(F.col("_accepted"), F.lit(False))
     kind = (
         F.when(F.col("line_no") == 1, "header")
