@@ -147,3 +147,26 @@ def test_approx_profile_quartiles_near_exact(spark, sf001):
             hi = np.searchsorted(vals, r[name], side="right") - 1
             target = (n - 1) * p
             assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def test_salted_join_matches_plain_join_and_spreads_a_hot_key(spark):
+    from orderlake.operators.keyed_join import join_per_key
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        # Made-up lines: file "hot" holds a third of them.
+        lines = spark.createDataFrame(
+            [("hot" if i % 3 == 0 else f"f{i % 50}", i) for i in range(3000)], "file_name string, line_no long"
+        )
+        heads = spark.createDataFrame([(f"f{i}", i) for i in range(50)] + [("hot", 99)], "file_name string, width int")
+        salted = join_per_key(lines, heads, "file_name", ["line_no"])
+        plain = lines.join(heads, "file_name")
+        assert sorted(map(tuple, salted.select("file_name", "line_no", "width").collect())) == sorted(
+            map(tuple, plain.select("file_name", "line_no", "width").collect())
+        )
+        tasks = salted.where(F.col("file_name") == "hot").select(F.spark_partition_id()).distinct().count()
+        assert tasks > 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
