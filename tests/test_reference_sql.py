@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from orderlake.plans import extract_jobs, warehouse_reports
+from orderlake.plans import drop_jobs, extract_jobs, warehouse_reports
 from orderlake.plans.sql import jobs_with_reference_sql, reference_sql
 from tests.compare import assert_same, duckdb_for
 
-JOB_MODULES = (warehouse_reports, extract_jobs)
+JOB_MODULES = (warehouse_reports, extract_jobs, drop_jobs)
 #: Jobs whose rows come in no particular order.
 UNORDERED = {
     "segment_profitability",
@@ -23,6 +23,8 @@ UNORDERED = {
     "unparsed_dates",
     "incremental_load",
     "clustered_load",
+    "drop_file_audit",
+    "drop_quarantine",
 }
 
 
