@@ -16,7 +16,8 @@ B. **load** (stateful): staged rows stream through ``dropDuplicates`` over all
    checkpoint), so a row equal to one already loaded, from this or any earlier
    file, is dropped; a re-sent file adds nothing, and so do staged files that a
    replay of stage A rewrote. New rows are written to the fact folder, and
-   their totals (overall, per month, per region) to per-batch delta tables.
+   their totals (overall, per month, per region; one grouping-sets
+   aggregation) to a per-batch delta table.
 C. **orders** (stateful): the loaded rows stream through ``dropDuplicates`` on
    (Region, Order_ID), giving each region's newly seen orders per batch, so an
    order whose lines arrive in two files counts once.
@@ -99,14 +100,6 @@ class DropStreamFolders:
     def totals(self) -> str:
         return self.path("totals")
 
-    @property
-    def monthly(self) -> str:
-        return self.path("monthly")
-
-    @property
-    def regions(self) -> str:
-        return self.path("regions")
-
     @property
     def region_orders(self) -> str:
         return self.path("region_orders")
@@ -142,15 +135,28 @@ def _parse_batch(folders: DropStreamFolders):
     return run
 
 
+#: Levels of the per-batch delta table, by grouping id over (month, Region).
+_LEVEL_ALL, _LEVEL_MONTH, _LEVEL_REGION = 3, 1, 2
+
+
 def _load_batch(folders: DropStreamFolders):
     def run(new_rows: DataFrame, batch_id: int) -> None:
         sub = f"batch_{batch_id}"
         _replace(new_rows, f"{folders.fact}/{sub}")
         loaded = new_rows.sparkSession.read.schema(FACT_SCHEMA).parquet(f"{folders.fact}/{sub}")
-        sums = [F.sum("Sales").alias("sales"), F.sum("Profit").alias("profit"), F.count(F.lit(1)).alias("rows")]
-        _replace(loaded.agg(*sums), f"{folders.totals}/{sub}")
-        _replace(loaded.groupBy(month_text("Order_Date").alias("month")).agg(*sums), f"{folders.monthly}/{sub}")
-        _replace(loaded.groupBy("Region").agg(*sums), f"{folders.regions}/{sub}")
+        # One aggregation gives the batch's overall, monthly and regional
+        # totals, told apart by the grouping id.
+        deltas = (
+            loaded.withColumn("month", month_text("Order_Date"))
+            .groupingSets([[], ["month"], ["Region"]], "month", "Region")
+            .agg(
+                F.grouping_id().alias("level"),
+                F.sum("Sales").alias("sales"),
+                F.sum("Profit").alias("profit"),
+                F.count(F.lit(1)).alias("rows"),
+            )
+        )
+        _replace(deltas, f"{folders.totals}/{sub}")
 
     return run
 
@@ -245,30 +251,37 @@ def quarantined_lines(spark: SparkSession, folders: DropStreamFolders) -> DataFr
     return _sub_folders(spark, folders.quarantine, QUARANTINE_SCHEMA)
 
 
-_SUMS = [
-    T.StructField("sales", T.DoubleType()),
-    T.StructField("profit", T.DoubleType()),
-    T.StructField("rows", T.LongType()),
-]
+_DELTA_SCHEMA = T.StructType(
+    [
+        T.StructField("month", T.StringType()),
+        T.StructField("Region", T.StringType()),
+        T.StructField("level", T.LongType()),
+        T.StructField("sales", T.DoubleType()),
+        T.StructField("profit", T.DoubleType()),
+        T.StructField("rows", T.LongType()),
+    ]
+)
+
+
+def _deltas(spark: SparkSession, folders: DropStreamFolders, level: int) -> DataFrame:
+    return _sub_folders(spark, folders.totals, _DELTA_SCHEMA).where(F.col("level") == level)
 
 
 def running_totals(spark: SparkSession, folders: DropStreamFolders) -> DataFrame:
     """Sales and profit over all loaded rows, from the per-batch deltas."""
-    deltas = _sub_folders(spark, folders.totals, T.StructType(_SUMS))
+    deltas = _deltas(spark, folders, _LEVEL_ALL)
     return deltas.agg(F.sum("sales").alias("sales"), F.sum("profit").alias("profit"))
 
 
 def running_monthly(spark: SparkSession, folders: DropStreamFolders) -> DataFrame:
-    schema = T.StructType([T.StructField("month", T.StringType())] + _SUMS)
-    deltas = _sub_folders(spark, folders.monthly, schema)
+    deltas = _deltas(spark, folders, _LEVEL_MONTH)
     return deltas.groupBy("month").agg(F.sum("sales").alias("sales"), F.sum("profit").alias("profit"))
 
 
 def running_regions(spark: SparkSession, folders: DropStreamFolders) -> DataFrame:
     """Per region: sales and profit from the deltas and the number of
     distinct orders seen over all batches."""
-    schema = T.StructType([T.StructField("Region", T.StringType())] + _SUMS)
-    sums = _sub_folders(spark, folders.regions, schema).groupBy("Region").agg(
+    sums = _deltas(spark, folders, _LEVEL_REGION).groupBy("Region").agg(
         F.sum("sales").alias("sales"), F.sum("profit").alias("profit")
     )
     pair_schema = T.StructType([T.StructField("Region", T.StringType()), T.StructField("Order_ID", T.StringType())])
