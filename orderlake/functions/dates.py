@@ -28,9 +28,15 @@ def parse_order_date(text: Column | str) -> Column:
 
 def parse_with_format(text: Column | str, fmt: str) -> Column:
     """Parse a date text with an explicit Spark datetime pattern such as
-    ``M/d/yyyy``; text that does not match gives null."""
+    ``M/d/yyyy``; text that does not match gives null.
+
+    The value is read straight into TIMESTAMP_NTZ, so no time zone (and no
+    daylight-saving gap) can move it; ``try_to_timestamp`` only decides
+    whether the text is readable, so the strict parser never sees bad text.
+    """
     c = F.col(text) if isinstance(text, str) else text
-    return F.try_to_timestamp(c, F.lit(fmt)).cast("timestamp_ntz")
+    readable = F.try_to_timestamp(c, F.lit(fmt)).isNotNull()
+    return F.when(readable, F.to_timestamp_ntz(c, F.lit(fmt)))
 
 
 def month_text(ts: Column | str) -> Column:

@@ -159,3 +159,15 @@ def test_customer_name_variants_match_brute_force(spark, sf001):
     assert [g[:3] for g in got] == [w[:3] for w in want]
     assert all(abs(g[3] - w[3]) <= 0.0100001 for g, w in zip(got, want))
     assert got, "the tables hold second accounts spelled differently"
+
+
+def test_explicit_format_ignores_the_session_time_zone(spark):
+    df = spark.createDataFrame([("3/26/2023 02:30",), ("13/1/2023 00:00",)], "d string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        # 02:30 on this day does not exist in Berlin (clocks jump to 03:00).
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+        got = [r[0] for r in transform.coerce_dates(df, cols=["d"], fmt="M/d/yyyy HH:mm").collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == [dt.datetime(2023, 3, 26, 2, 30), None]
