@@ -100,3 +100,13 @@ def run_etl(spark: SparkSession, extract: DataFrame, fact_path: str, summary_pat
         summary_rows=summary_written,
     )
     return LoadResult(fact_path, summary_path, counts)
+
+
+def reload_from_csv(spark: SparkSession, path: str, target: str) -> LoadResult:
+    """The full reload from a CSV export at ``path`` into ``target/fact`` and
+    ``target/summary``: read with :func:`orderlake.sources.csv_ingest.csv_ingest`,
+    then :func:`run_etl`."""
+    from orderlake.sources.csv_ingest import csv_ingest
+
+    root = target.rstrip("/")
+    return run_etl(spark, csv_ingest(spark, path), f"{root}/fact", f"{root}/summary")

@@ -171,3 +171,11 @@ def test_sales_profile(fact):
     assert (name, count, lo, q25, median, q75, hi) == ("Sales", 7, 0.0, 75.0, 150.0, 200.0, 300.0)
     assert math.isclose(mean, 1000 / 7)
     assert round(std, 2) == 101.77
+
+
+def test_reload_from_csv_path(spark, tmp_path):
+    path = tmp_path / "export.csv"
+    path.write_text(GOLDEN_CSV, encoding="utf-8")
+    result = etl.reload_from_csv(spark, str(path), str(tmp_path / "warehouse"))
+    assert result.counts["fact_rows"] == 7 and result.counts["summary_rows"] == 4
+    assert spark.read.parquet(str(tmp_path / "warehouse" / "fact")).count() == 7
