@@ -127,7 +127,11 @@ def _parse_batch(folders: DropStreamFolders):
         # its lines once, keep them for the two writes, then let them go.
         classified = drop_files.classify_lines(batch, few_files=True).persist()
         try:
-            _replace(gated_fact_rows(classified), f"{folders.staging}/batch_{batch_id}")
+            # Copies within the batch collapse here, in a batch aggregation
+            # that combines them in each task before the shuffle; the stateful
+            # de-duplication downstream then sees each row once per batch.
+            rows = gated_fact_rows(classified).dropDuplicates()
+            _replace(rows, f"{folders.staging}/batch_{batch_id}")
             _replace(drop_files.held_lines(classified), f"{folders.quarantine}/batch_{batch_id}")
         finally:
             classified.unpersist()
