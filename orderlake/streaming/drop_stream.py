@@ -18,9 +18,10 @@ B. **load** (stateful): staged rows stream through ``dropDuplicates`` over all
    replay of stage A rewrote. New rows are written to the fact folder, and
    their totals (overall, per month, per region; one grouping-sets
    aggregation) to a per-batch delta table.
-C. **orders** (stateful): the loaded rows stream through ``dropDuplicates`` on
-   (Region, Order_ID), giving each region's newly seen orders per batch, so an
-   order whose lines arrive in two files counts once.
+C. **orders** (stateful): each load batch also writes its distinct
+   (Region, Order_ID) pairs; they stream through ``dropDuplicates``, giving
+   each region's newly seen orders per batch, so an order whose lines arrive
+   in two files counts once.
 
 Running totals are the sums of the per-batch deltas: a handful of rows per
 batch, so reading the current totals is cheap, and a batch replayed after a
@@ -100,6 +101,10 @@ class DropStreamFolders:
     def totals(self) -> str:
         return self.path("totals")
 
+    @property
+    def batch_orders(self) -> str:
+        return self.path("batch_orders")
+
     @property
     def region_orders(self) -> str:
         return self.path("region_orders")
@@ -161,6 +166,10 @@ def _load_batch(folders: DropStreamFolders):
             )
         )
         _replace(deltas, f"{folders.totals}/{sub}")
+        # The batch's distinct orders per region, collapsed in each task
+        # before the shuffle, feed the order-counting stage.
+        pairs = loaded.where(F.col("Order_ID").isNotNull()).select("Region", "Order_ID").dropDuplicates()
+        _replace(pairs, f"{folders.batch_orders}/{sub}")
 
     return run
 
@@ -188,19 +197,23 @@ def _load_query(spark: SparkSession, folders: DropStreamFolders):
     )
 
 
+_PAIR_SCHEMA = T.StructType([T.StructField("Region", T.StringType()), T.StructField("Order_ID", T.StringType())])
+
+
 def _orders_query(spark: SparkSession, folders: DropStreamFolders):
-    loaded = spark.readStream.schema(FACT_SCHEMA).parquet(f"{folders.fact}/*")
-    pairs = loaded.where(F.col("Order_ID").isNotNull()).select("Region", "Order_ID").dropDuplicates()
+    batch_pairs = spark.readStream.schema(_PAIR_SCHEMA).parquet(f"{folders.batch_orders}/*")
+    pairs = batch_pairs.dropDuplicates()
     return pairs.writeStream.foreachBatch(_orders_batch(folders)).option(
         "checkpointLocation", folders.checkpoint("orders")
     )
 
 
 def _ensure_folders(spark: SparkSession, folders: DropStreamFolders) -> None:
-    """Create the staging and fact folders empty if they are not there yet, so
-    the downstream stages can start before the first batch arrives."""
+    """Create the folders the downstream stages read, empty, if they are not
+    there yet, so every stage can start before the first batch arrives."""
     for path in (f"{folders.staging}/batch_init", f"{folders.fact}/batch_init"):
         spark.createDataFrame([], FACT_SCHEMA).write.mode("ignore").parquet(path)
+    spark.createDataFrame([], _PAIR_SCHEMA).write.mode("ignore").parquet(f"{folders.batch_orders}/batch_init")
 
 
 def run_drop_stream(spark: SparkSession, landing: str, folders: DropStreamFolders, files_per_batch: int = 8) -> None:
@@ -288,8 +301,7 @@ def running_regions(spark: SparkSession, folders: DropStreamFolders) -> DataFram
     sums = _deltas(spark, folders, _LEVEL_REGION).groupBy("Region").agg(
         F.sum("sales").alias("sales"), F.sum("profit").alias("profit")
     )
-    pair_schema = T.StructType([T.StructField("Region", T.StringType()), T.StructField("Order_ID", T.StringType())])
-    orders = _sub_folders(spark, folders.region_orders, pair_schema).groupBy("Region").agg(
+    orders = _sub_folders(spark, folders.region_orders, _PAIR_SCHEMA).groupBy("Region").agg(
         F.count(F.lit(1)).alias("order_count")
     )
     return sums.join(orders, sums["Region"].eqNullSafe(orders["Region"]), "left").select(
