@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import byte_bpe, packing, token_store
+from orderlake.llm import byte_bpe, language_id, packing, page_text, passages, rule_ledger, site_quality, token_store
+from orderlake.llm.shingle_join import shingle_components
 from orderlake.llm.word_tokens import encode_documents
 from orderlake.session import run_folder
 
@@ -53,3 +54,51 @@ def byte_encoded(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language with a model that learned from three
+    quarters of the labelled documents; ``held_out`` marks the last quarter."""
+    documents = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = language_id.fit_languages(documents.where(~held_out))
+    found = language_id.predict_languages(documents, model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def site_qualities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by its writing and by its source's other documents."""
+    return site_quality.score_quality(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Evaluate every quality rule on every document and apply the prose policy."""
+    return rule_ledger.rule_ledger(_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        (~rule_ledger.passes(rule_ledger.BASE)).alias("base_failed"),
+        rule_ledger.passes(rule_ledger.PROSE).alias("kept"),
+        "failed_bits",
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every web page."""
+    found = page_text.extract_text(_table(spark, data_dir, "pages"))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut every passage that repeats across the documents down to one copy."""
+    found = passages.drop_repeated_passages(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    cut = F.aggregate("cut_passages", F.lit(0).cast("long"), lambda n, p: n + p["length"])
+    return found.select("doc_id", "text", "cut_passages", cut.alias("n_cut_chars"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share nine tenths of their three-word shingles."""
+    return shingle_components(_table(spark, data_dir, "documents"), size=3, percent=90)

@@ -8,20 +8,29 @@ met and runs the tokenizer only on new ones.
 from __future__ import annotations
 
 import os
+import re
+import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Words that a worker remembers, at about 200 bytes each; then it starts anew.
-REMEMBERED_WORDS = 600_000
+#: Words and stems that a worker remembers, at about 200 bytes each; then it starts anew.
+REMEMBERED_WORDS = 500_000
+REMEMBERED_STEMS = 500_000
+
+#: A word of Latin letters and the ASCII signs after it, but for an apostrophe.
+_STEM = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
 
 class WordEncoder(dict):
-    """Maps a run of characters without spaces to its ids as ``<u4`` bytes."""
+    """Maps a run of characters without spaces to its ids as ``<u4`` bytes.
+
+    Most new words are known stems with a capital or a sign, so the tokenizer
+    runs on stems in lower case only.
+    """
 
     def __init__(self, path: str):
         super().__init__()
@@ -30,37 +39,43 @@ class WordEncoder(dict):
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
-        one = lambda text: self._tokenizer.encode(text, add_special_tokens=False).ids
-        if one(" \n a.  b, ") != one("a") + one(".") + one("b") + one(","):
-            raise ValueError(f"{path} does not encode words apart from white space and stops")
-
-    @staticmethod
-    def _parts(word: str) -> tuple[str, str]:
-        """The word without a final stop or comma, and that: many new words are known ones with a stop."""
-        end = ""
-        if len(word) > 1 and word[-1] in ".," and word[-2].isalpha():
-            word, end = word[:-1], word[-1]
-        return word, end
-
-    def learn(self, words: set[str]) -> None:
-        """Encode those of ``words`` that are new."""
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
-        new = {w: self._parts(w) for w in words if w not in self}
-        cores = list({p for parts in new.values() for p in parts if p not in self})
-        for core, found in zip(
-            cores, self._tokenizer.encode_batch_fast(cores, add_special_tokens=False), strict=True
-        ):
-            self[core] = np.array(found.ids, dtype="<u4").tobytes()
-        for word, (core, end) in new.items():
-            self[word] = self[core] + self[end] if end else self[core]
+        self._model = self._tokenizer.model
+        self._stems: dict[str, bytes] = {}
+        whole = self._tokenizer.encode(" \n Tokens.  beyond, ÉTÉ!! ", add_special_tokens=False).ids
+        parts = [i for w in ("tokens", ".", "beyond", ",", "été", "!!") for i in self._ids(w)]
+        if whole != parts:
+            raise ValueError(f"{path} does not encode lower-case words apart from white space and signs")
+
+    def _ids(self, stem: str) -> list[int]:
+        if stem.isascii() and stem.isalpha():  # one word for the model as it stands
+            return [t.id for t in self._model.tokenize(stem)]
+        return self._tokenizer.encode(stem, add_special_tokens=False).ids
+
+    def _stem(self, stem: str) -> bytes:
+        found = self._stems.get(stem)
+        if found is None:
+            ids = self._ids(stem)
+            found = self._stems[stem] = struct.pack(f"<{len(ids)}I", *ids)
+        return found
+
+    def __missing__(self, word: str) -> bytes:
+        if parts := _STEM.fullmatch(word):
+            stem, signs = parts.groups()
+            found = self._stem(stem.lower()) + (self._stem(signs) if signs else b"")
+        else:
+            found = self._stem(word)
+        self[word] = found
+        return found
 
     def encode(self, texts: Iterable[str | None], end_id: int) -> list[bytes]:
         """The ids of each text and ``end_id``, as little-endian unsigned 32-bit integers."""
-        end = np.array([end_id], dtype="<u4").tobytes()
-        words = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        self.learn(set().union(*words))
-        return [b"".join(map(self.__getitem__, w)) + end for w in words]
+        if len(self) > REMEMBERED_WORDS:
+            self.clear()
+        if len(self._stems) > REMEMBERED_STEMS:
+            self._stems.clear()
+        end = struct.pack("<I", end_id)
+        ids = self.__getitem__
+        return [b"".join(map(ids, (t or "").replace("\n", " ").split(" "))) + end for t in texts]
 
 
 @lru_cache(maxsize=2)
