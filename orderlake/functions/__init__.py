@@ -2,6 +2,7 @@
 
 from orderlake.functions.dates import month_text, parse_order_date, parse_with_format
 from orderlake.functions.measures import (
+    exact_sum,
     is_missing,
     margin,
     margin_or_zero,
@@ -12,6 +13,7 @@ from orderlake.functions.measures import (
 )
 
 __all__ = [
+    "exact_sum",
     "is_missing",
     "margin",
     "margin_or_zero",

@@ -26,6 +26,15 @@ def r2(x: Column | str) -> Column:
     return F.round(_c(x) * F.lit(100.0), 0) / F.lit(100.0)
 
 
+def exact_sum(x: Column | str) -> Column:
+    """The sum of money amounts, added as decimals and returned as a double.
+
+    Sums of doubles depend on the order of the rows: equal customers would not
+    tie, and a sale with its reversal would leave a tiny loss. NaN adds nothing.
+    """
+    return F.sum(_c(x).try_cast("decimal(30,10)")).cast("double")
+
+
 def is_missing(x: Column | str) -> Column:
     """True when a numeric value is null or NaN (both mean "no value")."""
     c = _c(x)

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions import margin, money_text, percent_text, r2, ratio
+from orderlake.functions import exact_sum, margin, money_text, percent_text, r2, ratio
 from orderlake.operators import reports
 
 #: Number of customers on the Pareto chart.
@@ -43,7 +43,7 @@ def yoy_series(orders: DataFrame) -> DataFrame:
 
 
 def _customer_sales(orders: DataFrame) -> DataFrame:
-    return orders.groupBy("Customer_Name").agg(r2(F.sum("Sales")).alias("total_sales"))
+    return orders.groupBy("Customer_Name").agg(r2(exact_sum("Sales")).alias("total_sales"))
 
 
 def top_customers(orders: DataFrame, n: int = TOP_CUSTOMERS) -> DataFrame:
@@ -78,7 +78,7 @@ def segment_profitability(orders: DataFrame) -> DataFrame:
     """Profit and margin of every (Category, Region) segment present, null keys
     included as their own groups; no threshold and no fixed order."""
     t = orders.groupBy("Category", "Region").agg(
-        F.sum("Sales").alias("_S"), F.sum("Profit").alias("_P")
+        exact_sum("Sales").alias("_S"), exact_sum("Profit").alias("_P")
     )
     return t.select(
         "Category", "Region", r2("_P").alias("total_profit"), r2(margin("_P", "_S")).alias("margin_pct")
@@ -88,15 +88,20 @@ def segment_profitability(orders: DataFrame) -> DataFrame:
 def profit_matrix(orders: DataFrame, regions: Sequence[str] | None = None) -> DataFrame:
     """Category x Region matrix of total profit for the heatmap.
 
-    One row per Category (sorted, null first) and one column per region,
-    sorted by name; a pair with no rows is null, not 0. Pass ``regions`` to fix
-    the columns and skip the job that discovers them. The pivot runs on the
-    segment totals, which have one row per segment.
+    One row per Category (sorted, null first) with a map from Region to profit,
+    sorted by name; a pair without rows is absent, and so is the null region.
+    With ``regions``, there is a column for each of them instead, null for a
+    pair without rows. Region names may differ in case only, which a map can
+    hold and columns cannot.
     """
     segments = segment_profitability(orders)
     if regions is None:
-        found = [r["Region"] for r in segments.select("Region").distinct().collect()]
-        regions = sorted(r for r in found if r is not None)
+        pairs = F.collect_list(F.when(F.col("Region").isNotNull(), F.struct("Region", "total_profit")))
+        return (
+            segments.groupBy("Category")
+            .agg(F.map_from_entries(F.sort_array(pairs)).alias("profit_by_region"))
+            .orderBy(F.col("Category").asc_nulls_first())
+        )
     return (
         segments.groupBy("Category")
         .pivot("Region", list(regions))
@@ -117,7 +122,7 @@ def subcategory_margins(orders: DataFrame) -> DataFrame:
 
     A missing margin (zero sales) is not flagged, and a margin that rounds to
     0.00 is not negative. Sorted by margin ascending with null first."""
-    t = orders.groupBy("Sub_Category").agg(F.sum("Sales").alias("_S"), F.sum("Profit").alias("_P"))
+    t = orders.groupBy("Sub_Category").agg(exact_sum("Sales").alias("_S"), exact_sum("Profit").alias("_P"))
     m = r2(margin("_P", "_S"))
     return (
         t.select("Sub_Category", m.alias("margin_pct"))

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderlake.functions import exact_sum
+
 
 def discount_break_even(orders: DataFrame) -> DataFrame:
     """The smallest discount d such that every present discount e >= d loses
@@ -26,8 +28,8 @@ def discount_break_even(orders: DataFrame) -> DataFrame:
         .groupBy("Discount")
         .agg(
             F.count(F.lit(1)).alias("_lines"),
-            F.sum("Profit").alias("_profit"),
-            F.avg("Profit").alias("_avg"),
+            exact_sum("Profit").alias("_profit"),
+            (exact_sum("Profit") / F.count("Profit")).alias("_avg"),
         )
     )
     last_ok = levels.agg(F.max(F.when(~(F.col("_avg") < 0), F.col("Discount")))).scalar()

@@ -17,9 +17,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.session import shuffle_partitions
+
 SALT = "_salt"
-#: Tasks a single key's rows can spread over.
-DEFAULT_SPREAD = 16
 
 
 def join_per_key(
@@ -28,11 +28,13 @@ def join_per_key(
     key: str,
     spread_by: Sequence[str],
     how: str = "inner",
-    spread: int = DEFAULT_SPREAD,
+    spread: int | None = None,
 ) -> DataFrame:
     """Join ``big`` to ``per_key`` (at most one row per ``key``) on ``key``,
     which both sides name alike, spreading each key of ``big`` over ``spread``
-    tasks by a hash of ``spread_by``. ``how`` is 'inner' or 'left'."""
+    tasks (by default as many as a shuffle has) by a hash of ``spread_by``.
+    ``how`` is 'inner' or 'left'."""
+    spread = spread or shuffle_partitions(big.sparkSession)
     salted_big = big.withColumn(SALT, F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(spread)))
     salted_keys = per_key.withColumn(SALT, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(spread - 1).cast("long"))))
     return salted_big.join(salted_keys, [key, SALT], how).drop(SALT)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlake.functions import margin, month_text, r2, ratio
+from orderlake.functions import exact_sum, margin, month_text, r2, ratio
 from orderlake.functions.text import fold_name
 from orderlake.operators.running import running_total
 from orderlake.session import materialize
@@ -31,11 +31,11 @@ SIGNIFICANT_MIN_SALES = 100_000.0
 
 
 def _sales_sum():
-    return F.sum("Sales").alias("_S")
+    return exact_sum("Sales").alias("_S")
 
 
 def _profit_sum():
-    return F.sum("Profit").alias("_P")
+    return exact_sum("Profit").alias("_P")
 
 
 #: Column of a report cube holding how many order lines each row stands for.
@@ -65,8 +65,8 @@ def report_cube(orders: DataFrame) -> DataFrame:
         "Sub_Category",
         "Discount",
     ).agg(
-        F.sum("Sales").alias("Sales"),
-        F.sum("Profit").alias("Profit"),
+        exact_sum("Sales").alias("Sales"),
+        exact_sum("Profit").alias("Profit"),
         F.count(F.lit(1)).alias(LINES),
     )
 
@@ -179,8 +179,8 @@ def region_totals(orders: DataFrame) -> DataFrame:
     per_order = orders.groupBy("Region", "Order_ID").agg(_sales_sum(), _profit_sum())
     return per_order.groupBy("Region").agg(
         F.count("Order_ID").alias("order_count"),
-        F.sum("_S").alias("_S"),
-        F.sum("_P").alias("_P"),
+        exact_sum("_S").alias("_S"),
+        exact_sum("_P").alias("_P"),
     )
 
 
@@ -248,5 +248,5 @@ def customer_pareto_folded(
     """
     per_name = materialize(orders.groupBy("Customer_Name").agg(_sales_sum()))
     keyed = per_name.select(fold_name(F.col("Customer_Name")).alias("customer_key"), "_S")
-    customers = keyed.groupBy("customer_key").agg(F.sum("_S").alias("_S"))
+    customers = keyed.groupBy("customer_key").agg(exact_sum("_S").alias("_S"))
     return _pareto(customers, "customer_key", band_pct, buckets)

@@ -19,6 +19,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -105,12 +106,17 @@ def _result(spark: SparkSession, orders: DataFrame, item: Item, cube: DataFrame
 
 
 def _shared_cube(orders: DataFrame, items: Sequence[tuple[str, Item]]) -> DataFrame | None:
-    """One cached report cube when two or more items can use it. The cube is
-    small and one aggregation away from the fact table, so a lost executor's
-    share is simply recomputed."""
-    if sum(1 for _, item in items if not isinstance(item, str) and item in CUBE_ITEMS) < 2:
+    """One cached report cube when an item can use it. The cube is small and one
+    aggregation away from the fact table, so a lost executor's share is simply
+    recomputed. A table without all of the cube's columns has no cube; its items
+    then read the table itself, and only those that lack a column fail."""
+    if not any(not isinstance(item, str) and item in CUBE_ITEMS for _, item in items):
+        return None
+    try:
+        return reports.report_cube(orders).persist()
+    except AnalysisException as err:
+        log.warning("reports run without a shared cube: %s", err)
         return None
-    return reports.report_cube(orders).persist()
 
 
 def _release(cube: DataFrame | None) -> None:

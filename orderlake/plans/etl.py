@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -66,7 +67,9 @@ def checked_extract(extract: DataFrame, required: Sequence[str] = LOAD_COLUMNS)
     return renamed
 
 
-def build_fact(extract: DataFrame, observation: Observation | None = None) -> DataFrame:
+def build_fact(
+    extract: DataFrame, observation: Observation | None = None, date_format: str | None = None
+) -> DataFrame:
     """The fact rows of ``extract`` (already checked): distinct rows kept once,
     rows missing Sales or Profit dropped, dates parsed, Profit_Margin added.
 
@@ -84,14 +87,17 @@ def build_fact(extract: DataFrame, observation: Observation | None = None) -> Da
             F.count_if(valid).alias("rows_after_null_drop"),
         )
     kept = grouped.where(valid).select(*[quoted(c) for c in cols])
-    return row_margin(coerce_dates(kept))
+    return row_margin(coerce_dates(kept, fmt=date_format))
 
 
-def run_etl(spark: SparkSession, extract: DataFrame, fact_path: str, summary_path: str) -> LoadResult:
-    """Run the full reload of ``extract`` into the two table folders."""
+def run_etl(
+    spark: SparkSession, extract: DataFrame, fact_path: str, summary_path: str, date_format: str | None = None
+) -> LoadResult:
+    """Run the full reload of ``extract`` into the two table folders. Dates are
+    read as ``date_format`` (a Spark pattern such as ``M/d/yyyy``) when given."""
     checked = checked_extract(extract)
     obs = Observation()
-    fact_written = replace_table(build_fact(checked, obs), fact_path)
+    fact_written = replace_table(build_fact(checked, obs, date_format), fact_path)
     counts = {k: int(v) for k, v in obs.get.items()}
     fact = spark.read.parquet(fact_path)
     summary_written = replace_table(segment_summary(fact), summary_path)
@@ -103,9 +109,12 @@ def run_etl(spark: SparkSession, extract: DataFrame, fact_path: str, summary_pat
     return LoadResult(fact_path, summary_path, counts)
 
 
-def reload_from_csv(spark: SparkSession, path: str, target: str) -> LoadResult:
+def reload_from_csv(
+    spark: SparkSession, path: str, target: str, date_format: str | None = None, **reading: Any
+) -> LoadResult:
     """The full reload from a CSV export at ``path`` into ``target/fact`` and
     ``target/summary``: read with :func:`orderlake.sources.csv_ingest.csv_ingest`,
-    then :func:`run_etl`."""
+    to which ``reading`` passes column types and missing-value tokens, then
+    :func:`run_etl`."""
     root = target.rstrip("/")
-    return run_etl(spark, csv_ingest(spark, path), f"{root}/fact", f"{root}/summary")
+    return run_etl(spark, csv_ingest(spark, path, **reading), f"{root}/fact", f"{root}/summary", date_format)

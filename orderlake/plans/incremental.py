@@ -3,10 +3,10 @@ order date.
 
 A :class:`GrowingTable` is a fact table that other jobs may own: one or more
 base folders that are only read, plus an increments folder this library
-appends to. Each load writes its rows as its own partition ``load=<name>`` of
+appends to. Each load writes its rows as a partition of its own in
 the increments folder, with dynamic partition overwrite, so
 
-* re-running a load rewrites exactly its own partition (no double append);
+* re-running a load appends nothing twice and erases nothing;
 * a load that stopped half-way left only hidden temporary files, which
   readers skip, and running it again completes it;
 * the table is always base + committed increments, read in one scan.
@@ -18,6 +18,7 @@ that Parquet scans can push down.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -106,15 +107,13 @@ def incremental_load(new: DataFrame, existing: DataFrame) -> DataFrame:
 
 
 def append_after_cutoff(spark: SparkSession, table: GrowingTable, new_rows: DataFrame, load: str) -> DataFrame:
-    """Append the ``new_rows`` dated after the table's cut-off as load ``load``
-    and return the rows appended. Running it again appends nothing new: the
-    cut-off is taken from the table without this load's own partition, and the
-    partition is rewritten with the same rows."""
-    base = table.base(spark)
-    earlier = table.increments(spark, base.schema).where(F.col(LOAD_COLUMN) != F.lit(load))
-    cutoff = base.unionByName(earlier.drop(LOAD_COLUMN)).agg(F.max("Order_Date")).first()[0]
-    table.append(after_cutoff(new_rows.select(*FACT_COLUMNS), cutoff), load)
-    return table.increments(spark, base.schema).where(F.col(LOAD_COLUMN) == F.lit(load)).drop(LOAD_COLUMN)
+    """Append the ``new_rows`` dated after the latest date of the whole table and
+    return the rows appended. Each run writes a partition of its own, named for
+    ``load``, so earlier loads stay; running it again appends nothing."""
+    run = f"{load}-{uuid.uuid4().hex}"
+    table.append(after_cutoff(new_rows.select(*FACT_COLUMNS), table.cutoff(spark)), run)
+    schema = table.base(spark).schema
+    return table.increments(spark, schema).where(F.col(LOAD_COLUMN) == F.lit(run)).drop(LOAD_COLUMN)
 
 
 def cutoff_audit(existing: DataFrame, new_rows: DataFrame) -> DataFrame:
@@ -164,7 +163,7 @@ def file_fact_rows(parsed: DataFrame) -> DataFrame:
     return dated.withColumn("Profit_Margin", margin_or_zero("Profit", "Sales"))
 
 
-def file_cutoffs(rows: DataFrame, files: DataFrame, start_cutoff) -> DataFrame:
+def file_cutoffs(latest: DataFrame, files: DataFrame, start_cutoff) -> DataFrame:
     """The cut-off each file meets when files are applied one at a time in
     arrival order (received_at, then file_name): the start cut-off or the
     latest Order_Date of any earlier file, whichever is later.
@@ -173,8 +172,8 @@ def file_cutoffs(rows: DataFrame, files: DataFrame, start_cutoff) -> DataFrame:
     date afterwards is the larger of the cut-off and file j's latest date.
     That makes the sequential result a running maximum over files, computed
     here at once; the window runs over one row per file, not per line.
+    ``latest`` has each file's latest date (source_file, _latest).
     """
-    latest = rows.groupBy("source_file").agg(F.max("Order_Date").alias("_latest"))
     per_file = files.join(latest, files["file_name"] == latest["source_file"], "left")
     before = Window.orderBy("received_at", "file_name").rowsBetween(Window.unboundedPreceding, -1)
     prior = F.max("_latest").over(before)
@@ -195,16 +194,26 @@ def apply_drop_files(
     applied (a committed load of that name) are skipped, so a resumed run
     continues where the last one stopped. The pending files' appends are
     computed together from their cut-offs and written in one job, one
-    partition per file; the job commits all of them or none, and re-running
-    it rewrites the same partitions with the same rows.
+    partition per file. A cut-off comes from the table as it was before any of
+    the files and from the files that arrived earlier, applied or not, so a run
+    that resumes after only some partitions were published ends the same.
     """
-    applied = table.applied_loads(spark)
-    start = table.cutoff(spark)
+    base = table.base(spark)
+    loads = table.increments(spark, base.schema)
+    of_load = loads.groupBy(F.col(LOAD_COLUMN).alias("source_file")).agg(F.max("Order_Date").alias("_latest"))
+    of_load = materialize(of_load.join(files.select(F.col("file_name").alias("source_file"), F.lit(True).alias("_file")), "source_file", "left"))
+    before = of_load.where("_file is null").agg(F.max("_latest")).first()[0]
+    start = max((d for d in (before, base.agg(F.max("Order_Date")).first()[0]) if d is not None), default=None)
+    applied = of_load.where("_file").select(F.col("source_file").alias(LOAD_COLUMN))
     pending = materialize(files.join(applied, files["file_name"] == applied[LOAD_COLUMN], "left_anti"))
     # Parsed and gated once: both the per-file cut-offs and the append read it.
     mine = parsed.join(pending.select(F.col("file_name").alias("source_file")), "source_file", "left_semi")
     rows = materialize(file_fact_rows(mine))
-    cuts = file_cutoffs(rows, pending, start).withColumnRenamed("file_name", "source_file")
+    # Rows of an applied file that were not appended are older than its cut-off and change no later one.
+    latest = rows.groupBy("source_file").agg(F.max("Order_Date").alias("_latest")).unionByName(
+        of_load.where("_file").select("source_file", "_latest")
+    )
+    cuts = file_cutoffs(latest, files, start).withColumnRenamed("file_name", "source_file")
     keyed = join_per_key(rows, cuts, "source_file", [c for c in FACT_COLUMNS if c != "Profit_Margin"])
     keep = F.col("_cutoff").isNull() | (F.col("Order_Date") > F.col("_cutoff"))
     appended = keyed.where(keep).select(*FACT_COLUMNS, F.col("source_file").alias(LOAD_COLUMN))

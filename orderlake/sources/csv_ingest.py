@@ -50,11 +50,13 @@ def csv_ingest(
 
     ``types`` maps column names (as in the header) to Spark SQL types; columns
     not named stay strings. An empty field or any of ``na_tokens`` is null.
-    Doubled quotes inside a quoted field stand for one quote.
+    Doubled quotes inside a quoted field stand for one quote. All files must
+    list the same columns in the same order; reading one that does not fails.
     """
     reader = (
         spark.read.option("header", True)
         .option("inferSchema", False)
+        .option("enforceSchema", False)
         .option("encoding", "UTF-8")
         .option("quote", '"')
         .option("escape", '"')

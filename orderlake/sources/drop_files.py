@@ -38,10 +38,10 @@ from orderlake.sources.tables import EXTRACT_COLUMNS
 NULL_TOKENS = ("NA", "N/A", "null", "NaN", "#N/A", "n/a", "None")
 #: Header names a file must carry, in the files' own dotted spelling.
 REQUIRED_HEADER = ("Sales", "Profit", "Quantity", "Discount")
-#: One CSV field with the comma before it (or the line start): either a
+#: One CSV field with the comma before it (a line gets one in front): either a
 #: double-quoted text, in which two quotes stand for one, or plain text up to
 #: the next comma. Matching fields instead of separators keeps the scan linear.
-CSV_FIELD = '(?:^|,)("[^"]*(?:""[^"]*)*"|[^,]*)'
+CSV_FIELD = ',("[^"]*(?:""[^"]*)*"|[^,]*)'
 BYTE_ORDER_MARK = "\ufeff"
 
 LONG_COLUMNS = ("Row_ID", "Quantity")
@@ -55,7 +55,7 @@ def split_fields(line: Column) -> Column:
     quoted lines take one regular-expression pass. Quotes are removed later
     with :func:`unquote`, and only from the fields that are used.
     """
-    quoted = F.regexp_extract_all(line, F.lit(CSV_FIELD), 1)
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD), 1)
     return F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(quoted)
 
 
@@ -77,8 +77,8 @@ def _null_if_token(v: Column) -> Column:
 
 def to_long(v: Column) -> Column:
     """Whole numbers written as '12' or '12.0' become bigint; others null."""
-    d = v.try_cast("double")
-    whole = F.when((d == F.floor(d)) & (F.abs(d) < F.lit(9.0e15)), d.cast("bigint"))
+    d = v.try_cast("decimal(38,18)")
+    whole = F.when(d == F.floor(d), d.try_cast("bigint"))
     return F.coalesce(v.try_cast("bigint"), whole)
 
 

@@ -35,7 +35,9 @@ def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame:
     file listing skips."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 

@@ -118,8 +118,9 @@ def test_names_compare_exactly_unless_folded(spark):
 def test_profit_matrix_missing_pair_is_null(spark):
     df = fact(spark, [row(cat="Furniture", region="East"), row(cat="Furniture", region="West"),
                       row(cat="Technology", region="East")])
-    got = collect(dashboard.profit_matrix(df))
+    got = collect(dashboard.profit_matrix(df, regions=["East", "West"]))
     assert got == [("Furniture", 1.0, 1.0), ("Technology", 1.0, None)]
+    assert collect(dashboard.profit_matrix(df)) == [("Furniture", {"East": 1.0, "West": 1.0}), ("Technology", {"East": 1.0})]
 
 
 def test_batch_continues_after_a_failing_report(spark, tmp_path):

@@ -53,7 +53,7 @@ def test_incremental_load_twice_appends_once(spark, sf001, tmp_path):
     base = spark.read.parquet(table_path(sf001, "warehouse_orders")).count()
     assert table.read(spark).count() == base + first
     again = incremental.append_after_cutoff(spark, table, new, "extract").count()
-    assert again == first and table.read(spark).count() == base + first
+    assert again == 0 and table.read(spark).count() == base + first
     later = incremental.append_after_cutoff(spark, table, new, "extract-rerun").count()
     assert later == 0
 
