@@ -55,6 +55,8 @@ class MergeReplay:
 
     def encode(self, pieces: list[bytes]) -> list[list[int]]:
         """The ids of each piece."""
+        if not pieces:
+            return []
         single, rank = self._single, self._rank
         token: list[int] = []  # -1 parts the pieces, -2 marks a token merged into the one before it
         starts = []
