@@ -37,8 +37,9 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack every document into sequences of at most 2048 ids; one row per piece."""
-    tokens = encode_documents(_table(spark, data_dir, "documents"), _vocabulary("word_bpe_49k.json"), end_id=1)
-    return packing.pack_documents(tokens).select(
+    documents = _table(spark, data_dir, "documents")
+    tokens = encode_documents(documents, _vocabulary("word_bpe_49k.json"), end_id=1)
+    return packing.pack_documents(tokens, n_documents=documents.count()).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
 

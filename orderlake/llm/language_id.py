@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 #: Labelled documents that are read for the word frequencies, about; chosen by hash over the whole table.
 TRAINING_DOCUMENTS = 8_000
 #: Most frequent (language, word) pairs that the model keeps.
-MODEL_WORDS = 150_000
+MODEL_WORDS = 50_000
 LONGEST_GRAM = 4
 UNKNOWN = "und"
 
-_REMEMBERED = 400_000
+_REMEMBERED = 250_000
 _LETTERS = r"[^\W\d_]+"
 
 
@@ -86,7 +86,7 @@ class _Scorer(dict):
         import re
 
         super().__init__()
-        self._model, self._find, self._stems = model, re.compile(_LETTERS).findall, {}
+        self._model, self._find = model, re.compile(_LETTERS).findall
         self.rows = np.zeros((_REMEMBERED + 1, len(model.languages) + 1), np.float32)
 
     def _word(self, word: str) -> np.ndarray:
@@ -107,9 +107,7 @@ class _Scorer(dict):
         row = self[run] = len(self)
         words = self._find(run.lower())
         for word in words:
-            if word not in self._stems:
-                self._stems[word] = self._word(word).astype(np.float32)
-            self.rows[row, :-1] += self._stems[word]
+            self.rows[row, :-1] += self._word(word)
         self.rows[row, -1] = len(words)
         return row
 
@@ -120,7 +118,6 @@ class _Scorer(dict):
             part = runs[at : at + 50_000]
             if len(self) + len(part) > _REMEMBERED:
                 self.clear()
-                self._stems.clear()
                 self.rows[:] = 0
             totals += self.rows[[self[r] for r in part]].sum(0, dtype=float)
         if not totals[-1] or not self._model.languages:

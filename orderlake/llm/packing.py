@@ -63,7 +63,7 @@ class OpenWindows:
         return window, self._size - room
 
 
-def pack_documents(tokens: DataFrame, window: int = 2048) -> DataFrame:
+def pack_documents(tokens: DataFrame, window: int = 2048, n_documents: int | None = None) -> DataFrame:
     """Place all ids of ``tokens`` (doc_id long, ids binary of 32-bit ids) in windows.
 
     One row per piece: doc_id, start (ids of the document before it), length,
@@ -71,9 +71,10 @@ def pack_documents(tokens: DataFrame, window: int = 2048) -> DataFrame:
     sequence follow one another without a gap from offset 0; the rest of the
     window is padding (see ``sequences``). A document without ids has no piece;
     rows that repeat a doc_id are packed as documents of their own; a null
-    doc_id stays null. An empty table gives an empty result.
+    doc_id stays null. An empty table gives an empty result. ``n_documents``
+    saves a count of ``tokens``, which would encode them all.
     """
-    n_groups = max(1, -(-tokens.select("doc_id").count() // GROUP_DOCUMENTS))
+    n_groups = max(1, -(-(tokens.count() if n_documents is None else n_documents) // GROUP_DOCUMENTS))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
