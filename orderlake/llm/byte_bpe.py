@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Words that a worker remembers, at about 250 bytes each; then it starts anew.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 800_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -126,14 +126,12 @@ class PieceEncoder(dict):
             self.clear()
         words = [self._words(t or "") for t in texts]
         new = [w for w in set().union(*words) if w not in self]
-        split = [[p.encode() for p in self._split(w)] for w in new]
-        pieces = list({p for found in split for p in found})
-        ids = {
-            p: np.array(i, dtype="<u4").tobytes()
-            for p, i in zip(pieces, self._replay.encode(pieces), strict=True)
-        }
+        split = [self._split(w) for w in new]
+        pieces = list({p for found in split for p in found if p not in self})
+        for piece, ids in zip(pieces, self._replay.encode([p.encode() for p in pieces]), strict=True):
+            self[piece] = np.array(ids, dtype="<u4").tobytes()
         for word, found in zip(new, split, strict=True):
-            self[word] = b"".join([ids[p] for p in found])
+            self[word] = b"".join([self[p] for p in found])
         return [b"".join(map(self.__getitem__, w)) for w in words]
 
 
