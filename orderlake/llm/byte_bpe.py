@@ -12,18 +12,25 @@ from __future__ import annotations
 
 import base64
 import heapq
-import re
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.llm.word_tokens import join_runs, slices
+
 #: How the public byte-level vocabularies cut a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: A single space with no word after it. The signs beyond ASCII are white space to the pattern too.
+_JOINED = r" (?:[\s\x0b\x1c-\x1f\x{85}\p{Z}]|\z)|\x00"
+_MARK = "\0"
+
 #: Words that a worker remembers, at about 250 bytes each; then it starts anew.
 REMEMBERED_WORDS = 800_000
 
@@ -100,10 +107,7 @@ class MergeReplay:
 
 
 class PieceEncoder(dict):
-    """Maps a run of characters to its ids as ``<u4`` bytes."""
-
-    #: A space before white space or the end belongs to a longer match.
-    _joined = re.compile(r" (?:\s|\Z)")
+    """Maps a run of characters to its ids as ``<i4`` bytes."""
 
     def __init__(self, path: str, pattern: str):
         super().__init__()
@@ -113,26 +117,44 @@ class PieceEncoder(dict):
         self._split = regex.compile(pattern).findall
         self._by_word = pattern == SPLIT_PATTERN
 
-    def _words(self, text: str) -> list[str]:
-        """Runs that the pattern never matches across: words with the space before
-        them, or the matches themselves where white space is not single spaces."""
-        if not self._by_word or self._joined.search(text):
-            return self._split(text)
-        first, *rest = text.split(" ")
-        return [first, *[" " + w for w in rest]]
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def _runs(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Runs that the pattern never matches across, end to end, and where each
+        text's begin: words with the space before them, or the matches themselves
+        where white space is not single spaces."""
+        if not self._by_word:
+            found = pa.array([self._split(t) for t in texts.to_pylist()], pa.list_(pa.string()))
+            return found.flatten(), found.offsets.to_numpy()
+        # A space before white space or the end belongs to a longer match.
+        joined = pc.match_substring_regex(texts, _JOINED).to_numpy(zero_copy_only=False)
+        plain = pc.if_else(pa.array(~joined), texts, "")
+        # The mark takes the place of the space that the split removes.
+        runs = pc.split_pattern(pc.replace_substring(plain, " ", _MARK + " "), _MARK)
+        if joined.any():
+            which = np.flatnonzero(joined)
+            other = pa.array([self._split(t) for t in texts.take(pa.array(which)).to_pylist()], pa.list_(pa.string()))
+            order = np.arange(len(texts))
+            order[which] = len(texts) + np.arange(len(which))
+            runs = pa.concat_arrays([runs, other]).take(pa.array(order))
+        return runs.flatten(), runs.offsets.to_numpy()
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text, as a list of 32-bit integers."""
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        words = [self._words(t or "") for t in texts]
-        new = [w for w in set().union(*words) if w not in self]
+        runs, ends = self._runs(pc.fill_null(texts, ""))
+        coded = runs.dictionary_encode()
+        words = coded.dictionary.to_pylist()
+        new = [w for w in words if w not in self]
         split = [self._split(w) for w in new]
         pieces = list({p for found in split for p in found if p not in self})
         for piece, ids in zip(pieces, self._replay.encode([p.encode() for p in pieces]), strict=True):
-            self[piece] = np.array(ids, dtype="<u4").tobytes()
+            self[piece] = pack(f"<{len(ids)}i", *ids)
         for word, found in zip(new, split, strict=True):
-            self[word] = b"".join([self[p] for p in found])
-        return [b"".join(map(self.__getitem__, w)) for w in words]
+            if len(found) != 1:
+                self[word] = b"".join([self[p] for p in found])
+        table = pa.array([self[w] for w in words], pa.binary())
+        values, at = join_runs(table, coded.indices, ends)
+        return pa.ListArray.from_arrays(pa.array((at // 4).astype(np.int32)), pa.array(values.view("<i4")))
 
 
 @lru_cache(maxsize=2)
@@ -142,12 +164,13 @@ def piece_encoder(path: str, pattern: str) -> PieceEncoder:
 
 
 @lru_cache(maxsize=2)
-def _token_bytes(path: str) -> list[bytes]:
+def _token_bytes(path: str) -> pa.Array:
+    """The bytes of each id; null where the vocabulary has none."""
     ranks = read_ranks(path)
-    tokens = [b""] * (max(ranks.values()) + 1)
+    tokens: list[bytes | None] = [None] * (max(ranks.values()) + 1)
     for token, i in ranks.items():
         tokens[i] = token
-    return tokens
+    return pa.array(tokens, pa.binary())
 
 
 def encode_bytes(documents: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -161,13 +184,9 @@ def encode_bytes(documents: DataFrame, ranks_path: str, pattern: str = SPLIT_PAT
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(ranks_path, pattern)
         for batch in batches:
-            for at in range(0, batch.num_rows, 1024):
-                part = batch.slice(at, 1024)
-                ids = encoder.encode(part.column(1).to_pylist())
-                ends = np.cumsum([0, *[len(x) // 4 for x in ids]], dtype=np.int32)
-                values = pa.array(np.frombuffer(b"".join(ids), "<i4"))
+            for part in slices(batch, 1):
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.ListArray.from_arrays(pa.array(ends), values)], names=["doc_id", "ids"]
+                    [part.column(0), encoder.encode(part.column(1))], names=["doc_id", "ids"]
                 )
 
     rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -181,14 +200,19 @@ def decode_bytes(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = _token_bytes(ranks_path).__getitem__
+        tokens = _token_bytes(ranks_path)
         for batch in batches:
-            texts = []
-            for ids in batch.column(1):
-                texts.append(b"".join(map(token, ids.values.to_numpy().tolist())) if ids.is_valid else b"")
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(texts, pa.binary())],
-                names=["doc_id", "ids", "decoded"],
-            )
+            for part in slices(batch, 1):
+                ids = pc.fill_null(part.column(1), pa.scalar([], part.column(1).type))
+                flat = ids.flatten()
+                ends = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).to_numpy())]).astype(np.int64)
+                if tokens.null_count and tokens.take(flat).null_count:
+                    raise ValueError(f"{ranks_path} lacks an id of a text")
+                values, at = join_runs(tokens, flat, ends)
+                texts = [None, pa.py_buffer(at.astype(np.int32)), pa.py_buffer(values)]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), part.column(1), pa.Array.from_buffers(pa.binary(), part.num_rows, texts)],
+                    names=["doc_id", "ids", "decoded"],
+                )
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, decoded binary")
