@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.word_tokens import join_runs, slices
+from orderlake.llm.word_tokens import WORD_END, join_runs, slices
 
 #: How the public byte-level vocabularies cut a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -41,69 +41,89 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(a): int(b) for a, b in (x.split() for x in lines if x.strip())}
 
 
+class _Merges(dict):
+    """Maps a pair of tokens to the token that they merge into, or -1. Its id is
+    also the merge's rank. Token -1 stands between pieces and merges with none."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        super().__init__()
+        self._ranks, self._bytes = ranks, {i: t for t, i in ranks.items()}
+
+    def __missing__(self, pair: tuple[int, int]) -> int:
+        if len(self) > 1_000_000:
+            self.clear()
+        a, b = pair
+        found = self[pair] = -1 if a < 0 or b < 0 else self._ranks.get(self._bytes[a] + self._bytes[b], -1)
+        return found
+
+
 class MergeReplay:
     """Applies the merges of a vocabulary to many pieces at once."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self._ranks = ranks
-        self._bytes = {i: t for t, i in ranks.items()}
-        self._single = [ranks[bytes([b])] for b in range(256)]
-        self._merged: dict[tuple[int, int], int | None] = {}
-
-    def _rank(self, pair: tuple[int, int]) -> int | None:
-        """The id of the token that ``pair`` merges into; it is also the merge's rank."""
-        try:
-            return self._merged[pair]
-        except KeyError:
-            if len(self._merged) > 1_000_000:
-                self._merged.clear()
-            found = self._merged[pair] = self._ranks.get(self._bytes[pair[0]] + self._bytes[pair[1]])
-            return found
-
-    def encode(self, pieces: list[bytes]) -> list[list[int]]:
-        """The ids of each piece."""
-        if not pieces:
-            return []
-        single, rank = self._single, self._rank
-        token: list[int] = []  # -1 parts the pieces, -2 marks a token merged into the one before it
-        starts = []
-        for piece in pieces:
-            starts.append(len(token))
-            whole = self._ranks.get(piece)
-            token += [whole] if whole is not None else [single[b] for b in piece]
-            token.append(-1)
-        n = len(token)
-        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-
-        where: dict[int, list[int]] = {}  # merged id -> positions of pairs that merge into it
-        for at in range(n - 1):
-            a, b = token[at], token[at + 1]
-            if a >= 0 and b >= 0 and (r := rank((a, b))) is not None:
-                where.setdefault(r, []).append(at)
-        waiting = list(where)
-        heapq.heapify(waiting)
+        self._ranks, self._merges = ranks, _Merges(ranks)
+        single = [ranks[bytes([b])] for b in range(256)]
+        self._single = np.array(single, np.int32)
+        self._first = np.array([[self._merges[a, b] for b in single] for a in single], np.int32)
+
+    def encode(self, pieces: list[bytes]) -> list[bytes]:
+        """The ids of each piece, as little-endian 32-bit integers."""
+        known = self._ranks.get
+        found = [None if (i := known(p)) is None else pack("<i", i) for p in pieces]
+        rest = [k for k, ids in enumerate(found) if ids is None]
+        if rest:
+            for k, ids in zip(rest, self._replay([pieces[k] for k in rest]), strict=True):
+                found[k] = ids
+        return found
+
+    def _replay(self, pieces: list[bytes]) -> list[bytes]:
+        raw = np.frombuffer(b"\0".join(pieces) + b"\0", np.uint8)
+        ends = np.cumsum([len(p) + 1 for p in pieces]) - 1
+        tokens = self._single[raw]
+        tokens[ends] = -1
+        pairs = np.full(len(raw), -1, np.int32)
+        pairs[:-1] = self._first[raw[:-1], raw[1:]]
+        pairs[ends] = pairs[ends - 1] = -1
+
+        # The inverted index: merged token -> positions of the pairs that merge into it.
+        order = np.argsort(pairs, kind="stable")
+        merged_ids, starts = np.unique(pairs[order], return_index=True)
+        where = {
+            m: at.tolist()
+            for m, at in zip(merged_ids.tolist(), np.split(order, starts[1:]), strict=True)
+            if m >= 0
+        }
+        waiting = sorted(where)
+        token, pair, merges = tokens.tolist(), pairs.tolist(), self._merges
+        after, before = list(range(1, len(raw) + 1)), list(range(-1, len(raw)))
         while waiting:
             merged = heapq.heappop(waiting)
-            for at in sorted(where.pop(merged, ())):
-                a, right = token[at], after[at]
-                if a < 0 or right >= n or token[right] < 0 or rank((a, token[right])) != merged:
+            for at in sorted(where.pop(merged)):
+                if pair[at] != merged:
                     continue  # a neighbour has been merged meanwhile
-                token[at], token[right] = merged, -2
-                after[at] = right = after[right]
-                before[right] = at
-                left = before[at]
-                for x, y in ((left, at), (at, right)):
-                    if x >= 0 and token[x] >= 0 and token[y] >= 0:
-                        r = rank((token[x], token[y]))
-                        if r is not None:
-                            if r not in where:
-                                where[r] = []
-                                heapq.heappush(waiting, r)
-                            where[r].append(x)
-        return [
-            [t for t in token[a : b - 1] if t >= 0]
-            for a, b in zip(starts, [*starts[1:], n], strict=True)
-        ]
+                gone = after[at]
+                right, left = after[gone], before[at]  # before the first piece comes the last mark
+                token[at], token[gone], pair[gone] = merged, -2, -1
+                after[at], before[right] = right, at
+                pair[left] = new = merges[token[left], merged]
+                if new >= 0:
+                    if new in where:
+                        where[new].append(left)
+                    else:
+                        where[new] = [left]
+                        heapq.heappush(waiting, new)
+                pair[at] = new = merges[merged, token[right]]
+                if new >= 0:
+                    if new in where:
+                        where[new].append(at)
+                    else:
+                        where[new] = [at]
+                        heapq.heappush(waiting, new)
+        tokens = np.array(token, "<i4")
+        left_over = tokens >= 0
+        ids = tokens[left_over].tobytes()
+        upto = [0, *(4 * np.cumsum(left_over)[ends]).tolist()]
+        return [ids[a:b] for a, b in zip(upto, upto[1:])]
 
 
 class PieceEncoder(dict):
@@ -119,8 +139,8 @@ class PieceEncoder(dict):
 
     def _runs(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Runs that the pattern never matches across, end to end, and where each
-        text's begin: words with the space before them, or the matches themselves
-        where white space is not single spaces."""
+        text's begin: words with the space before them and the signs after words, or
+        the matches themselves where white space is not single spaces."""
         if not self._by_word:
             found = pa.array([self._split(t) for t in texts.to_pylist()], pa.list_(pa.string()))
             return found.flatten(), found.offsets.to_numpy()
@@ -128,7 +148,8 @@ class PieceEncoder(dict):
         joined = pc.match_substring_regex(texts, _JOINED).to_numpy(zero_copy_only=False)
         plain = pc.if_else(pa.array(~joined), texts, "")
         # The mark takes the place of the space that the split removes.
-        runs = pc.split_pattern(pc.replace_substring(plain, " ", _MARK + " "), _MARK)
+        parted = pc.replace_substring_regex(pc.replace_substring(plain, " ", _MARK + " "), WORD_END, rf"\1{_MARK}\2")
+        runs = pc.split_pattern(parted, _MARK)
         if joined.any():
             which = np.flatnonzero(joined)
             other = pa.array([self._split(t) for t in texts.take(pa.array(which)).to_pylist()], pa.list_(pa.string()))
@@ -148,7 +169,7 @@ class PieceEncoder(dict):
         split = [self._split(w) for w in new]
         pieces = list({p for found in split for p in found if p not in self})
         for piece, ids in zip(pieces, self._replay.encode([p.encode() for p in pieces]), strict=True):
-            self[piece] = pack(f"<{len(ids)}i", *ids)
+            self[piece] = ids
         for word, found in zip(new, split, strict=True):
             if len(found) != 1:
                 self[word] = b"".join([self[p] for p in found])

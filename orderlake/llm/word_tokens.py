@@ -24,7 +24,7 @@ REMEMBERED_WORDS = 600_000
 SLICE_BYTES = 8 << 20
 
 #: A letter before an ASCII sign other than an apostrophe, where one word ends and another begins.
-_WORD_END = r"([A-Za-zÀ-ÖØ-öø-ÿ])([!-&(-/:-@\[-`{-~])"
+WORD_END = r"([A-Za-zÀ-ÖØ-öø-ÿ])([!-&(-/:-@\[-`{-~])"
 
 
 class WordEncoder(dict):
@@ -56,7 +56,7 @@ class WordEncoder(dict):
         if len(self) > REMEMBERED_WORDS:
             self.clear()
         texts = pc.replace_substring(pc.fill_null(texts, ""), "\n", " ")
-        parted = pc.ascii_lower(pc.replace_substring_regex(texts, _WORD_END, r"\1 \2"))
+        parted = pc.ascii_lower(pc.replace_substring_regex(texts, WORD_END, r"\1 \2"))
         # A combining mark may join a capital but not its small letter, or the other way round.
         marked = pc.match_substring_regex(texts, r"\p{M}")
         words = pc.split_pattern(pc.if_else(marked, texts, parted), " ")
