@@ -2,8 +2,8 @@
 
 On a cluster every executor must see the folders a job writes, so nothing here
 uses a machine-local temporary folder. Outputs and checkpoints go under the
-shared folder the cluster names in ``spark.checkpoint.dir``. Only when that
-setting is absent (a laptop or a test session) do we fall back to a folder under
+shared folder the cluster names in ``spark.checkpoint.dir``. A cluster without
+that setting is an error. A local session falls back to a folder under
 the session's warehouse directory, and we register it as the checkpoint folder
 so that ``DataFrame.checkpoint`` works.
 """
@@ -25,8 +25,17 @@ def _conf(spark: SparkSession, key: str) -> str | None:
     return value or None
 
 
+def _set_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The folder that the application gave to ``setCheckpointDir``, if any."""
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        return None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, registering a fallback when unset.
+    """Return the shared checkpoint folder, registering a fallback when a local
+    session has none.
 
     A Spark Connect session has no SparkContext on the client; there the
     server's ``spark.checkpoint.dir`` (or the warehouse fallback) is used as
@@ -34,6 +43,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     configured = _conf(spark, "spark.checkpoint.dir")
     if configured is None:
+        master = _conf(spark, "spark.master") or "local"
+        if not master.startswith("local") and not _set_checkpoint_dir(spark):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = _conf(spark, "spark.sql.warehouse.dir") or "spark-warehouse"
         configured = warehouse.rstrip("/") + "/" + _WORK_SUBDIR
     try:
