@@ -1,12 +1,8 @@
-"""The main text of web pages, found by deducing each site's page template.
-
-The tokens of a page are its containers (``body``, ``div.story``, ``article``),
-named by the containers around them. Tokens that occur equally often on each page
-of a site share an occurrence vector and form an equivalence class. Classes
-that cover at least half of the site's pages are valid; nested by their tokens'
-paths, they are the site's template. Its main slot is the article, or else the
-innermost container that holds most of the text that is not navigation; what
-a page has in that slot is its text.
+"""The text of web pages, without menus, notices and the like.
+
+A page's containers (``body``, ``div.story``, ``article``) are named by the
+containers around them. Elements and names that mark a part beside the article
+are left out; the text of all other containers is the page's text.
 """
 
 from __future__ import annotations
@@ -109,88 +105,22 @@ def read_blocks(html: str | None) -> tuple[list[tuple[str, str]], Counter]:
     return blocks, opened
 
 
-def _around(path: str) -> Iterator[str]:
-    """The path and those of all containers around it."""
-    while path:
-        yield path
-        path = path.rpartition(">")[0]
-    yield ""
-
-
-def site_templates(pages: DataFrame) -> DataFrame:
-    """The valid equivalence classes of every site in ``pages`` (page_id, site, html):
-    site, vector (one number for an occurrence vector), n_pages and tokens, an
-    array of (path, chars of text inside)."""
-
-    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for page, site, html in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                blocks, opened = read_blocks(html)
-                chars: Counter = Counter()
-                for path, text in blocks:
-                    for p in _around(path):
-                        chars[p] += len(text)
-                rows += [(page, site, path, n, chars[path]) for path, n in opened.items()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64()), strict=True)],
-                names=["page_id", "site", "path", "n", "chars"],
-            )
-
-    found = pages.select("page_id", "site", "html").mapInArrow(
-        tokens, "page_id long, site string, path string, n long, chars long"
-    )
-    each = found.groupBy("site", "path").agg(
-        F.bit_xor(F.xxhash64("page_id", "n")).alias("vector"), F.count("*").alias("n_pages"), F.sum("chars").alias("chars")
-    )
-    sizes = each.where("path = ''").select("site", F.col("n_pages").alias("site_pages"))
-    valid = each.join(sizes, "site").where("2 * n_pages >= site_pages")
-    return valid.groupBy("site", "vector").agg(
-        F.max("n_pages").alias("n_pages"), F.collect_list(F.struct("path", "chars")).alias("tokens")
-    )
-
-
-def main_slots(templates: DataFrame) -> DataFrame:
-    """site and slot: the path of the container that holds the site's articles."""
-    tokens = templates.select("site", F.inline("tokens"))
-    whole = tokens.where("path = ''").select("site", F.col("chars").alias("site_chars"))
-    depth = F.size(F.split("path", ">"))
-    article = F.col("path").rlike(r">(article|main)(\.[a-z_-]+)?$") & (F.col("chars") > 0)
-    most = 2 * F.col("chars") > F.col("site_chars")
-    # An outer article beats an inner one; else the innermost container with most of the text.
-    order = F.when(article, F.struct(F.lit(2).alias("a"), (-depth).alias("b"), "chars", "path")).when(
-        most, F.struct(F.lit(1).alias("a"), depth.alias("b"), "chars", "path")
-    )
-    return tokens.join(whole, "site").groupBy("site").agg(F.max(order)["path"].alias("slot"))
-
-
 def extract_text(pages: DataFrame) -> DataFrame:
     """page_id, url and text of every page in ``pages`` (page_id, url, html).
 
-    Blocks follow in page order with an empty line between them; character
-    references are decoded and white space inside a block is one space. A page
-    that lacks its site's main slot gives all its text outside of menus and the
-    like. A null or empty page has the text ''. Repeated rows stay; an empty
-    table gives an empty one; other columns are left out.
+    The text is that of all containers outside of menus and the like. Blocks
+    follow in page order with an empty line between them; character references
+    are decoded and white space inside a block is one space. A null or empty
+    page has the text ''. Repeated rows stay; an empty table gives an empty one;
+    other columns are left out.
     """
-    site = F.coalesce(F.lower(F.regexp_extract("url", r"^\w+://([^/?#]+)", 1)), F.lit(""))
-    rows = pages.select(F.col("page_id").cast("long"), "url", F.col("html").cast("string"), site.alias("site"))
+    rows = pages.select(F.col("page_id").cast("long"), "url", F.col("html").cast("string"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = []
-            for html, slot in zip(batch.column("html").to_pylist(), batch.column("slot").to_pylist(), strict=True):
-                blocks, opened = read_blocks(html)
-                if slot and slot in opened:
-                    blocks = [b for b in blocks if b[0] == slot or b[0].startswith(slot + ">")]
-                texts.append("\n\n".join(b[1] for b in blocks))
+            texts = ["\n\n".join(text for _, text in read_blocks(html)[0]) for html in batch.column("html").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], names=["page_id", "url", "text"]
             )
 
-    slots = main_slots(site_templates(rows))
-    return (
-        rows.join(slots, "site", "left")
-        .select("page_id", "url", "html", "slot")
-        .mapInArrow(extract, "page_id long, url string, text string")
-    )
+    return rows.mapInArrow(extract, "page_id long, url string, text string")

@@ -153,6 +153,17 @@ def test_main_text_without_the_page_around_it(spark):
     assert {r["page_id"]: r["text"] for r in found.collect()} == {1: "A & B\n\nOne two three\n\nFour", 2: "", 3: "plain text"}
 
 
+def test_text_of_all_containers_that_vary(spark):
+    page = (
+        "<body><article class=teaser>Next {0}</article><div class=content><div class=text>Story {0} is long and has most words.</div>"
+        "<table><tr><td>Rate {0}</td></tr></table><div class=more>End {0}</div></div></body>"
+    )
+    rows = [(i, f"http://a.b/{i}", page.format(i)) for i in range(4)]
+    found = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    want = "Next {0}\n\nStory {0} is long and has most words.\n\nRate {0}\n\nEnd {0}"
+    assert {r["page_id"]: r["text"] for r in found.collect()} == {i: want.format(i) for i in range(4)}
+
+
 def test_shared_passages_stay_once(spark):
     shared = _prose(5, 80)
     texts = [_prose(6, 60), f"{_prose(7, 60)} {shared} {_prose(8, 60)}", f"{_prose(9, 45)}\n{shared} {_prose(10, 30)}", shared, None, ""]
