@@ -1,8 +1,13 @@
-"""The text of web pages, without menus, notices and the like.
-
-A page's containers (``body``, ``div.story``, ``article``) are named by the
-containers around them. Elements and names that mark a part beside the article
-are left out; the text of all other containers is the page's text.
+"""The text of web pages, found by deducing each site's page template.
+
+The tokens of a page are its containers (``body``, ``div.story``, ``article``),
+named by the containers around them, and the blocks of text in each container.
+Tokens that occur equally often on each page of a site share an occurrence vector
+and form an equivalence class. A class is valid if it has a container and covers
+at least half of the site's pages; the valid classes are the site's template.
+Its texts are fixed, and what a page has between them is the page's own text.
+A value that many pages happen to have, such as a table cell "0", follows no
+container from page to page, so its class has none and the value stays.
 """
 
 from __future__ import annotations
@@ -43,6 +48,9 @@ ASIDE_NAMES = frozenset(
     "complementary contentinfo".split()
 )
 
+#: Distinct pages of a site that must share a text before it can be fixed.
+LEAST_PAGES = 3
+
 
 def _beside(name: str, attributes: str, in_article: bool) -> bool:
     """Whether an element is beside the article; an article may have a header of its own."""
@@ -105,22 +113,86 @@ def read_blocks(html: str | None) -> tuple[list[tuple[str, str]], Counter]:
     return blocks, opened
 
 
+def _token(path: str, text: str = "") -> int:
+    """A container, or a block of text in it, as a signed 64-bit number."""
+    from xxhash import xxh3_64_intdigest
+
+    return xxh3_64_intdigest(f"{path}\0{text}".encode("utf-8", "replace")) - (1 << 63)
+
+
+def site_templates(pages: DataFrame) -> DataFrame:
+    """site and fixed: the texts of the template of every site in ``pages`` (site, html).
+
+    Pages with the same containers and texts count as one, and pages without text
+    not at all. Fewer than ``LEAST_PAGES`` pages do not tell what is fixed.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sites, keys, tokens = [], [], []
+            for site, html in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                blocks, opened = read_blocks(html)
+                if not blocks:
+                    continue
+                found = [{"token": _token(path), "is_text": False, "n": n} for path, n in opened.items()]
+                found += [{"token": t, "is_text": True, "n": n} for t, n in Counter(_token(*b) for b in blocks).items()]
+                sites.append(site)
+                keys.append(_token(str(sorted((t["token"], t["n"]) for t in found))))
+                tokens.append(found)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(sites, pa.string()), pa.array(keys, pa.int64()), pa.array(tokens, token_type)], names=["site", "page", "tokens"]
+            )
+
+    token_type = pa.list_(pa.struct([("token", pa.int64()), ("is_text", pa.bool_()), ("n", pa.int32())]))
+    found = pages.select("site", "html").mapInArrow(
+        read, "site string, page long, tokens array<struct<token: long, is_text: boolean, n: int>>"
+    )
+    each = (
+        found.dropDuplicates(["site", "page"]).select("site", "page", F.inline("tokens"))
+        .groupBy("site", "token", "is_text")
+        .agg(F.bit_xor(F.xxhash64("page", "n")).alias("vector"), F.count("*").alias("n_pages"))
+        .where(F.col("n_pages") >= LEAST_PAGES)
+    )
+    classes = each.groupBy("site", "vector").agg(
+        F.max("n_pages").alias("n_pages"),
+        F.bool_or(~F.col("is_text")).alias("framed"),
+        F.collect_list(F.when(F.col("is_text"), F.col("token"))).alias("texts"),
+    )
+    # The page itself is a container, so the largest class has all pages of the site.
+    sites = classes.where("framed").groupBy("site").agg(
+        F.max("n_pages").alias("site_pages"), F.collect_list(F.struct("n_pages", "texts")).alias("classes")
+    )
+    valid = F.filter("classes", lambda c: 2 * c["n_pages"] >= F.col("site_pages"))
+    return sites.select("site", F.flatten(F.transform(valid, lambda c: c["texts"])).alias("fixed"))
+
+
 def extract_text(pages: DataFrame) -> DataFrame:
     """page_id, url and text of every page in ``pages`` (page_id, url, html).
 
-    The text is that of all containers outside of menus and the like. Blocks
-    follow in page order with an empty line between them; character references
-    are decoded and white space inside a block is one space. A null or empty
-    page has the text ''. Repeated rows stay; an empty table gives an empty one;
-    other columns are left out.
+    The text is that of all containers outside of menus and the like, without
+    the fixed texts of the site's template. Blocks follow in page order with an
+    empty line between them; character references are decoded and white space
+    inside a block is one space. A null or empty page has the text ''. Repeated
+    rows stay; an empty table gives an empty one; other columns are left out.
     """
-    rows = pages.select(F.col("page_id").cast("long"), "url", F.col("html").cast("string"))
+    site = F.coalesce(F.lower(F.regexp_extract("url", r"^\w+://([^/?#]+)", 1)), F.lit(""))
+    rows = pages.select(F.col("page_id").cast("long"), "url", F.col("html").cast("string"), site.alias("site"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = ["\n\n".join(text for _, text in read_blocks(html)[0]) for html in batch.column("html").to_pylist()]
+            texts = []
+            for html, fixed in zip(batch.column("html").to_pylist(), batch.column("fixed").to_pylist(), strict=True):
+                blocks = read_blocks(html)[0]
+                if fixed:
+                    template = set(fixed)
+                    blocks = [b for b in blocks if _token(*b) not in template]
+                texts.append("\n\n".join(text for _, text in blocks))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], names=["page_id", "url", "text"]
             )
 
-    return rows.mapInArrow(extract, "page_id long, url string, text string")
+    return (
+        rows.join(site_templates(rows), "site", "left")
+        .select("page_id", "url", "html", "fixed")
+        .mapInArrow(extract, "page_id long, url string, text string")
+    )

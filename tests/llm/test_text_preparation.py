@@ -164,6 +164,16 @@ def test_text_of_all_containers_that_vary(spark):
     assert {r["page_id"]: r["text"] for r in found.collect()} == {i: want.format(i) for i in range(4)}
 
 
+def test_template_texts_go_and_common_values_stay(spark):
+    page = "<body><main><div class=hint>Winter sale ends soon.</div><p>Story {0}</p><table>{1}</table><p>Call us.</p></main></body>"
+    rows = [(i, f"http://a.b/{i}", page.format(i, "<tr><td>0</td><td>7</td></tr>" * (1 + i % 3))) for i in range(6)]
+    copies = [(10 + i, f"http://c.d/{i}", page.format("copied", "")) for i in range(4)]
+    found = page_text.extract_text(spark.createDataFrame(rows + copies, "page_id long, url string, html string"))
+    texts = {r["page_id"]: r["text"].split("\n\n") for r in found.collect()}
+    assert all(texts[i] == [f"Story {i}", *["0", "7"] * (1 + i % 3)] for i in range(6))
+    assert all("Story copied" in texts[10 + i] for i in range(4))
+
+
 def test_shared_passages_stay_once(spark):
     shared = _prose(5, 80)
     texts = [_prose(6, 60), f"{_prose(7, 60)} {shared} {_prose(8, 60)}", f"{_prose(9, 45)}\n{shared} {_prose(10, 30)}", shared, None, ""]
