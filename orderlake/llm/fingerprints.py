@@ -4,6 +4,8 @@ Short words are the commonest in alphabetic writing. Each is an anchor, and the
 chain of content words after it, up to the next anchor, is a spot signature. The
 set of a text's signatures is its fingerprint: notices and menus have few short
 words and hardly count, and an edit changes only the chains that it touches.
+Word lists, number tables and some scripts have hardly any short words. There
+other words become anchors too, over the whole text, so that none of it is unread.
 All of it runs on built-in functions.
 """
 
@@ -18,13 +20,17 @@ from pyspark.sql import functions as F
 ANCHOR = r"\p{L}{1,3}"
 #: Content words of a chain.
 CHAIN = 2
+#: With fewer anchors than one in so many words, every word is an anchor. With up
+#: to twice as many, some words are, chosen by hash, so that near copies stay alike.
+SPARSE = 8
 
 
 def spot_signatures(text: Column, anchor: str = ANCHOR, chain: int = CHAIN) -> Column:
     """The distinct spot signatures of a text, as a sorted array<int> of hashes.
 
-    The start of the text is an anchor too. A text without a word has one
-    signature, that of its characters; null counts as the empty text.
+    The start of the text is an anchor too, and so are further words where the
+    text has few anchors for its length. A text without a word has one signature,
+    that of its characters; null counts as the empty text.
     """
     text = F.coalesce(text, F.lit(""))
     words = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
@@ -32,7 +38,13 @@ def spot_signatures(text: Column, anchor: str = ANCHOR, chain: int = CHAIN) -> C
     heads = F.transform(spots, lambda s: F.substring_index(s, " ", chain + 2))
     followed = F.filter(heads, lambda s: F.instr(F.ltrim(s), " ") > 0)
     found = F.when(F.size(followed) > 0, followed).otherwise(F.array(text))
-    return F.array_sort(F.array_distinct(F.transform(found, lambda s: F.hash(F.trim(s)))))
+    hashes = F.transform(found, lambda s: F.hash(F.trim(s)))
+
+    n_words = F.length(words) - F.length(F.replace(words, F.lit(" "), F.lit(""))) - 1
+    share = 2 - SPARSE * (F.size(spots) - 1) / n_words
+    every = F.regexp_extract_all(words, F.lit(f"(?=((?: [^ ]++){{{chain + 1}}}))"), 1)
+    further = F.filter(F.transform(every, lambda s: F.hash(F.trim(s))), lambda h: F.pmod(h, F.lit(1000)) < 1000 * share)
+    return F.array_sort(F.array_distinct(F.when(share > 0, F.concat(hashes, further)).otherwise(hashes)))
 
 
 def length_class(signatures: Column, least: float) -> Column:

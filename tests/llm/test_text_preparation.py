@@ -223,6 +223,15 @@ def test_fingerprints_tell_edits_from_other_texts(spark):
     assert all(r["low"] <= r["l"] <= r["high"] for r in found)
 
 
+def test_fingerprints_read_texts_without_short_words_to_the_end(spark):
+    words = [f"harbour{i}" for i in range(60)]
+    edited = words[:40] + [f"candle{i}" for i in range(20)]
+    rows = [(" ".join(words), " ".join(edited)), (" ".join([*words[:9], "of", *words[9:]]), " ".join([*edited[:9], "of", *edited[9:]]))]
+    rows += [("stone river glass paper", "stone river glass candle"), ("１２３４ 5678 9012 3456 7890", "１２３４ 5678 9012 3456 7891")]
+    found = spark.createDataFrame(rows, "a string, b string").select(likeness(spot_signatures(F.col("a")), spot_signatures(F.col("b"))))
+    assert all(0.3 <= r[0] <= 0.7 for r in found.collect())
+
+
 def test_held_out_languages(spark, sf0001):
     found = jobs.languages(spark, sf0001).join(spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "lang"), "doc_id")
     right, n = found.where("held_out and lang is not null").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int")), F.count("*")).first()
