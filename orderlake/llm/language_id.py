@@ -3,6 +3,9 @@
 A known word scores by its log frequency in each language. An unseen word backs
 off: each of its positions takes the longest known n-gram that starts there,
 from four characters down to one. The language with the highest sum wins.
+
+That only compares the learned languages. Whether a text is in one of them at all
+shows in its fit, the share of its words that the language is known to have.
 """
 
 from __future__ import annotations
@@ -30,12 +33,14 @@ _LETTERS = r"[^\W\d_]+"
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log frequencies by language: a row of ``table`` for each word and n-gram."""
+    """Log frequencies by language: a row of ``table`` for each word and n-gram.
+    ``seen`` tells for each word which languages have it."""
 
     languages: list[str]
     words: dict[str, int]
     grams: dict[str, int]
     table: np.ndarray
+    seen: np.ndarray
 
 
 def _log_frequencies(counts: dict[str, Counter], languages: list[str]) -> tuple[dict[str, int], np.ndarray]:
@@ -68,18 +73,19 @@ def fit_languages(labelled: DataFrame, sample: int = TRAINING_DOCUMENTS, words:
                 of_grams[lang][marked[at : at + size]] += n
     languages = sorted(of_words)
     if not languages:
-        return LanguageModel([], {}, {}, np.zeros((0, 0)))
+        return LanguageModel([], {}, {}, np.zeros((0, 0)), np.zeros((0, 0), bool))
     word_rows, word_table = _log_frequencies(of_words, languages)
     gram_rows, gram_table = _log_frequencies(of_grams, languages)
     table = np.concatenate([word_table, gram_table])
-    return LanguageModel(languages, word_rows, {g: i + len(word_table) for g, i in gram_rows.items()}, table)
+    seen = np.array([[w in of_words[lang] for lang in languages] for w in word_rows])
+    return LanguageModel(languages, word_rows, {g: i + len(word_table) for g, i in gram_rows.items()}, table, seen)
 
 
 class _Scorer(dict):
     """Maps a run of characters without white space to its row of scores.
 
     A row has the summed log frequencies of the run's words in each language,
-    and last the number of words.
+    then how many of them each language has, and last the number of words.
     """
 
     def __init__(self, model: LanguageModel):
@@ -87,7 +93,7 @@ class _Scorer(dict):
 
         super().__init__()
         self._model, self._find = model, re.compile(_LETTERS).findall
-        self.rows = np.zeros((_REMEMBERED + 1, len(model.languages) + 1), np.float32)
+        self.rows = np.zeros((_REMEMBERED + 1, 2 * len(model.languages) + 1), np.float32)
 
     def _word(self, word: str) -> np.ndarray:
         model = self._model
@@ -105,14 +111,17 @@ class _Scorer(dict):
 
     def __missing__(self, run: str) -> int:
         row = self[run] = len(self)
-        words = self._find(run.lower())
+        words, n = self._find(run.lower()), len(self._model.languages)
         for word in words:
-            self.rows[row, :-1] += self._word(word)
+            self.rows[row, :n] += self._word(word)
+            if word in self._model.words:
+                self.rows[row, n:-1] += self._model.seen[self._model.words[word]]
         self.rows[row, -1] = len(words)
         return row
 
-    def score(self, text: str | None) -> tuple[str, float]:
-        totals = np.zeros(len(self._model.languages) + 1)
+    def score(self, text: str | None) -> tuple[str, float, float]:
+        n = len(self._model.languages)
+        totals = np.zeros(2 * n + 1)
         runs = (text or "").split()
         for at in range(0, len(runs), 50_000):
             part = runs[at : at + 50_000]
@@ -121,17 +130,20 @@ class _Scorer(dict):
                 self.rows[:] = 0
             totals += self.rows[[self[r] for r in part]].sum(0, dtype=float)
         if not totals[-1] or not self._model.languages:
-            return UNKNOWN, 0.0
-        odds = np.exp(totals[:-1] - totals[:-1].max())
+            return UNKNOWN, 0.0, 0.0
+        odds = np.exp(totals[:n] - totals[:n].max())
         best = int(odds.argmax())
-        return self._model.languages[best], float(odds[best] / odds.sum())
+        fit = totals[n + best] / totals[-1] + totals[-1] ** -0.5
+        return self._model.languages[best], float(odds[best] / odds.sum()), min(1.0, float(fit))
 
 
 def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """doc_id, lang_pred and score (its posterior, 0 to 1) of every document.
+    """doc_id, lang_pred, score (its posterior, 0 to 1) and fit of every document.
 
+    The fit is the share of words that the language is known to have, plus what
+    chance may take from it in a text of so few words; it is at most 1.
     Only the text counts. A null text, or one without a letter, is ``und`` with
-    score 0. Ties go to the language that sorts first. Repeated rows are scored
+    score and fit 0. Ties go to the language that sorts first. Repeated rows are scored
     alike, and an empty table gives an empty one.
     """
     sent = documents.sparkSession.sparkContext.broadcast(model)  # its size is bounded by MODEL_WORDS
@@ -141,10 +153,27 @@ def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
         for batch in batches:
             found = [scorer.score(t.as_py()) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
-                names=["doc_id", "lang_pred", "score"],
+                [batch.column(0), *(pa.array([f[k] for f in found], t) for k, t in enumerate((pa.string(), pa.float64(), pa.float64())))],
+                names=["doc_id", "lang_pred", "score", "fit"],
             )
 
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        predict, "doc_id long, lang_pred string, score double"
+        predict, "doc_id long, lang_pred string, score double, fit double"
     )
+
+
+def least_fits(labelled: DataFrame, sample: int = TRAINING_DOCUMENTS) -> dict[str, float]:
+    """The fit under which a text is not in a language, for each language.
+
+    One half of the labelled documents shows how well a model of the other half
+    fits texts that it has not seen. The bound lies twice as far below their median
+    as their lowest hundredth does.
+    """
+    known = labelled.where("lang is not null and text is not null")
+    place = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1_000_000))
+    model = fit_languages(known.where(place % 2 == 0), sample)
+    others = known.where(place % 2 == 1)
+    share = min(1.0, sample / max(1, others.select("doc_id").count()))
+    found = predict_languages(others.where(place < math.ceil(share * 1_000_000)), model).where(F.col("lang_pred") != UNKNOWN)
+    fits = found.groupBy("lang_pred").agg(F.percentile_approx("fit", [0.01, 0.5], 10_000).alias("fits")).collect()
+    return {r["lang_pred"]: 2 * r["fits"][0] - r["fits"][1] for r in fits}

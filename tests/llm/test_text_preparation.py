@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from orderlake.llm import byte_bpe, jobs, language_id, measures, packing, page_text, passages, rule_ledger, shingle_join
 from orderlake.llm import site_quality, token_store, word_tokens
 from orderlake.llm.components import connected_components
@@ -116,6 +117,21 @@ def test_languages_of_unseen_texts(spark):
     assert [r["lang_pred"] for r in found.orderBy("doc_id").collect()] == ["en", "de", "fr", "und", "und", "und"]
 
 
+def test_texts_in_an_unlearned_language_go(spark):
+    taught = {
+        "en": "the wind and harbour of winter is cold when boats come home with fish for all people in town",
+        "es": "el viento de la noche lleva los barcos al puerto donde gente canta y baila con sus hijos en casa",
+    }
+    pick, rows = random.Random(4), []
+    for lang, words in taught.items():
+        rows += [(len(rows) + i, " ".join(pick.choices(words.split(), k=40)), lang) for i in range(60)]
+    rows += [(900, rows[70][1], None), (901, "il vento della sera porta le barche verso il porto e tutti cantano insieme fino al mattino " * 3, None)]
+    rows += [(902, "ветер несёт лодки домой когда наступает холодная зима и люди поют песни у моря " * 3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()}
+    assert kept == {*range(120), 900}
+
+
 def test_repeated_windows_by_brute_force():
     for seed in range(60):
         ids = np.random.RandomState(seed).randint(0, 2, 60)
