@@ -43,7 +43,9 @@ def spot_signatures(text: Column, anchor: str = ANCHOR, chain: int = CHAIN) -> C
     n_words = F.length(words) - F.length(F.replace(words, F.lit(" "), F.lit(""))) - 1
     share = 2 - SPARSE * (F.size(spots) - 1) / n_words
     every = F.regexp_extract_all(words, F.lit(f"(?=((?: [^ ]++){{{chain + 1}}}))"), 1)
-    further = F.filter(F.transform(every, lambda s: F.hash(F.trim(s))), lambda h: F.pmod(h, F.lit(1000)) < 1000 * share)
+    others = F.transform(every, lambda s: F.hash(F.trim(s)))
+    # An array of one binds the share, which would else be computed again for each hash.
+    further = F.flatten(F.transform(F.array(share), lambda x: F.filter(others, lambda h: F.pmod(h, F.lit(1000)) < 1000 * x)))
     return F.array_sort(F.array_distinct(F.when(share > 0, F.concat(hashes, further)).otherwise(hashes)))
 
 
