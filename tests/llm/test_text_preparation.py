@@ -48,7 +48,7 @@ def test_empty_tables_pass_through(spark, odd, tmp_path):
         site_quality.score_quality(none, labels), passages.drop_repeated_passages(none), shingle_join.shingle_components(none),
         byte_bpe.encode_bytes(none, _vocabulary("byte_bpe_multi_50k.tiktoken")),
         page_text.extract_text(spark.createDataFrame([], "page_id long, url string, html string")),
-    ):
+    ):
         assert found.collect() == []
 
 
