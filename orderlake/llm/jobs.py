@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import byte_bpe, language_id, packing, page_text, passages, rule_ledger, site_quality, token_store
+from orderlake.llm import byte_bpe, importance, language_id, packing, page_text, passages, rule_ledger, site_quality
+from orderlake.llm import token_store, vector_packing
 from orderlake.llm.shingle_join import shingle_components
 from orderlake.llm.word_tokens import encode_documents
 from orderlake.session import run_folder
@@ -103,3 +104,22 @@ def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share nine tenths of their three-word shingles."""
     return shingle_components(_table(spark, data_dir, "documents"), size=3, percent=90)
+
+
+def vector_packed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack every document into as few sequences of at most 1024 ids as it takes,
+    cutting only those that are longer; one row per piece."""
+    documents = _table(spark, data_dir, "documents")
+    pieces = vector_packing.document_pieces(documents, _vocabulary("byte_bpe_50k.json"), end_id=2, window=1024)
+    return vector_packing.pack_pieces(pieces, n_documents=documents.count(), window=1024).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
+    )
+
+
+def drawn_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh every document by how much its words are those of the benchmark and
+    draw a tenth of those with 20 words or more."""
+    documents, target = _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark")
+    return importance.draw_documents(documents, target, size=1, buckets=10_000, percent=10, least_words=20, seed=2024).select(
+        "doc_id", "n_features", "weight", "score", "rank"
+    )

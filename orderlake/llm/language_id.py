@@ -62,7 +62,7 @@ def fit_languages(labelled: DataFrame, sample: int = TRAINING_DOCUMENTS, words:
     most = (
         chosen.select("lang", split).where("word <> ''").groupBy("lang", "word").count()
         .orderBy(F.desc("count"), "lang", "word").limit(words).collect()
-    )
+    )
     of_words: dict[str, Counter] = defaultdict(Counter)
     of_grams: dict[str, Counter] = defaultdict(Counter)
     for lang, word, n in most:

@@ -152,7 +152,7 @@ def site_templates(pages: DataFrame) -> DataFrame:
         .groupBy("site", "token", "is_text")
         .agg(F.bit_xor(F.xxhash64("page", "n")).alias("vector"), F.count("*").alias("n_pages"))
         .where(F.col("n_pages") >= LEAST_PAGES)
-    )
+    )
     classes = each.groupBy("site", "vector").agg(
         F.max("n_pages").alias("n_pages"),
         F.bool_or(~F.col("is_text")).alias("framed"),

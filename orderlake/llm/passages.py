@@ -113,7 +113,7 @@ def drop_repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS)
     copied = (
         each.where("digest is null").select("doc_id", "place").unionAll(later.select("doc_id", "place"))
         .groupBy("doc_id").agg(F.collect_set("place").alias("cut_passages"))
-    )
+    )
 
     plain = documents.drop("cut_passages")
     text_at, n = plain.columns.index("text"), len(plain.columns)
