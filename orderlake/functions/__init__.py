@@ -1,6 +1,6 @@
 """Column expressions shared by every job."""
 
-from orderlake.functions.dates import month_text, parse_order_date, parse_with_format
+from orderlake.functions.dates import month_text, parse_order_date, parse_usual_or, parse_with_format
 from orderlake.functions.measures import (
     exact_sum,
     is_missing,
@@ -20,6 +20,7 @@ __all__ = [
     "money_text",
     "month_text",
     "parse_order_date",
+    "parse_usual_or",
     "parse_with_format",
     "percent_text",
     "r2",

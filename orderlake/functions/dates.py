@@ -13,6 +13,8 @@ a ``T`` separator) and ``try_cast`` rejects impossible dates and times.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,6 +41,29 @@ def parse_with_format(text: Column | str, fmt: str) -> Column:
     return F.when(readable, F.to_timestamp_ntz(c, F.lit(fmt)))
 
 
+def _layout(fmt: str) -> str:
+    """The regular expression of texts written as ``fmt``: a doubled letter is that
+    many digits, a single one is one or two; names of months and the like are any text."""
+    parts = []
+    for run in re.findall(r"([A-Za-z])(\1*)|'([^']*)'|([^A-Za-z'])", fmt):
+        letter, more, quoted, sign = run
+        if not letter:
+            parts.append(re.escape(quoted or sign))
+        elif letter in "yuMdHhmsS" and not (letter == "M" and len(more) > 1):
+            parts.append(f"[0-9]{{{len(more) + 1}}}" if more else "[0-9]{1,2}")
+        else:
+            parts.append(".+?")
+    return rf"\A{''.join(parts)}\z"
+
+
+def parse_usual_or(text: Column | str, fmt: str) -> Column:
+    """Parse a date text as :func:`parse_order_date` does, or else as ``fmt`` when it is
+    written exactly so and names a real date."""
+    c = F.col(text) if isinstance(text, str) else text
+    other = F.when(c.rlike(_layout(fmt)), c)
+    return F.coalesce(parse_order_date(c), parse_with_format(other, fmt))
+
+
 def month_text(ts: Column | str) -> Column:
     """The calendar month of a timestamp as 'yyyy-MM' text (null stays null)."""
     c = F.col(ts) if isinstance(ts, str) else ts

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions import margin_or_zero, parse_order_date, parse_with_format
+from orderlake.functions import margin_or_zero, parse_order_date, parse_usual_or, parse_with_format
 
 DATE_COLUMNS = ("Order_Date", "Ship_Date")
 
@@ -36,13 +36,19 @@ def normalize_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
-def coerce_dates(df: DataFrame, cols: Sequence[str] = DATE_COLUMNS, fmt: str | None = None) -> DataFrame:
+def coerce_dates(
+    df: DataFrame, cols: Sequence[str] = DATE_COLUMNS, fmt: str | None = None, other: str | None = None
+) -> DataFrame:
     """Parse date texts into TIMESTAMP_NTZ; unreadable text becomes null and
     the row stays. By default only 'yyyy-MM-dd' and 'yyyy-MM-dd HH:mm:ss'
-    naming a real date and time are read; ``fmt`` reads another pattern."""
+    naming a real date and time are read; ``fmt`` reads another pattern instead,
+    and ``other`` one more pattern for each text that the usual two do not fit."""
     out = df
     for c in cols:
-        parsed = parse_order_date(quoted(c)) if fmt is None else parse_with_format(quoted(c), fmt)
+        if fmt is not None:
+            parsed = parse_with_format(quoted(c), fmt)
+        else:
+            parsed = parse_order_date(quoted(c)) if other is None else parse_usual_or(quoted(c), other)
         out = out.withColumn(c, parsed)
     return out
 

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from orderlake.functions import month_text
 from orderlake.operators import profile, quality, transform
-from orderlake.plans import batches, etl, incremental
+from orderlake.plans import batches, etl, incremental, reloads
 from orderlake.session import run_folder
 from orderlake.sources.sinks import replace_clustered
 from orderlake.sources.tables import FACT_COLUMNS, order_extract, table_path, warehouse_orders
+from orderlake.sources.versions import WarehouseVersions
 
 
 def normalize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,3 +167,11 @@ def clustered_load(spark: SparkSession, data_dir: str) -> DataFrame:
     replace_clustered(fact, f"{out}/fact")
     back = spark.read.parquet(f"{out}/fact")
     return back.select(*FACT_COLUMNS, F.col("order_year").cast("int").alias("order_year"))
+
+
+def validated_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload fact table and summary from the extract's valid rows and return the
+    quarantine: all other rows, each with the rules that it breaks."""
+    warehouse = WarehouseVersions(spark, run_folder(spark, "validated_load"))
+    reloads.validated_reload(warehouse, order_extract(spark, data_dir))
+    return warehouse.read(reloads.QUARANTINE)

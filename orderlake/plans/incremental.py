@@ -20,8 +20,9 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -90,11 +91,17 @@ class GrowingTable:
         return obs
 
 
-def after_cutoff(rows: DataFrame, cutoff) -> DataFrame:
+def wall_clock(moment: datetime | None) -> Column:
+    """``moment`` as a zone-less literal that scans can push down. Passed as a Python
+    datetime it would be read in the driver's time zone and compared in the session's."""
+    return F.lit(None if moment is None else moment.isoformat(sep=" ")).cast(T.TimestampNTZType())
+
+
+def after_cutoff(rows: DataFrame, cutoff: datetime | None) -> DataFrame:
     """Rows dated strictly after ``cutoff``; every row when it is None."""
     if cutoff is None:
         return rows
-    return rows.where(F.col("Order_Date") > F.lit(cutoff))
+    return rows.where(F.col("Order_Date") > wall_clock(cutoff))
 
 
 def incremental_load(new: DataFrame, existing: DataFrame) -> DataFrame:
@@ -148,6 +155,40 @@ def cutoff_audit(existing: DataFrame, new_rows: DataFrame) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------------------
+# Lines that loading by date left out
+
+
+def missing_lines(candidates: DataFrame, fact: DataFrame) -> DataFrame:
+    """The distinct ``candidates`` that ``fact`` lacks, compared in all columns but
+    Profit_Margin, null equal to null.
+
+    Fact rows are met by a digest and then compared whole. Only those that match a
+    candidate go on, so the large table is scanned and, where the candidates are few
+    enough to broadcast, never shuffled.
+    """
+    line = [c for c in FACT_COLUMNS if c != "Profit_Margin"]
+    digest = F.xxhash64(*line).alias("_digest")
+    new = materialize(candidates.select(*FACT_COLUMNS).dropDuplicates(line).withColumn("_digest", digest))
+
+    def same(a: str, b: str) -> Column:
+        # In an array, the comparisons confirm a match instead of becoming join keys themselves.
+        alike = F.array(*[F.col(f"{a}.{c}").eqNullSafe(F.col(f"{b}.{c}")) for c in line])
+        return (F.col(f"{a}._digest") == F.col(f"{b}._digest")) & ~F.array_contains(alike, False)
+
+    present = fact.select(*line, digest).alias("f").join(new.alias("n"), same("f", "n"), "left_semi").distinct()
+    return new.alias("n").join(present.alias("p"), same("n", "p"), "left_anti").drop("_digest")
+
+
+def append_missing_lines(spark: SparkSession, table: GrowingTable, candidates: DataFrame) -> DataFrame:
+    """Append each line of ``candidates`` that the table lacks, once, whatever its date,
+    and return the rows appended. Running it again appends nothing."""
+    run = f"backfill-{uuid.uuid4().hex}"
+    table.append(missing_lines(candidates, table.read(spark)), run)
+    schema = table.base(spark).schema
+    return table.increments(spark, schema).where(F.col(LOAD_COLUMN) == F.lit(run)).drop(LOAD_COLUMN)
+
+
 # ---------------------------------------------------------------------------
 # Drop files applied in arrival order
 
@@ -177,9 +218,7 @@ def file_cutoffs(latest: DataFrame, files: DataFrame, start_cutoff) -> DataFrame
     per_file = files.join(latest, files["file_name"] == latest["source_file"], "left")
     before = Window.orderBy("received_at", "file_name").rowsBetween(Window.unboundedPreceding, -1)
     prior = F.max("_latest").over(before)
-    start = F.lit(start_cutoff).cast(T.TimestampNTZType())
-    cut = F.greatest(prior, start) if start_cutoff is not None else prior
-    return per_file.select("file_name", cut.alias("_cutoff"))
+    return per_file.select("file_name", F.greatest(prior, wall_clock(start_cutoff)).alias("_cutoff"))
 
 
 def apply_drop_files(

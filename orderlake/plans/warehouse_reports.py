@@ -8,10 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.operators import approx, audits, dashboard, discounts, profile, quality, reports
-from orderlake.plans import batches
+from orderlake.operators import approx, audits, baskets, dashboard, discounts, forecast, histories, profile, quality
+from orderlake.operators import reports
+from orderlake.plans import batches, reloads
 from orderlake.session import run_folder
-from orderlake.sources.tables import warehouse_orders
+from orderlake.sources.tables import read_table, table_path, warehouse_orders
+from orderlake.sources.versions import WarehouseVersions
 
 
 def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,3 +166,40 @@ def ship_date_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.customer_name_variants(warehouse_orders(spark, data_dir))
+
+
+# Customers, products and visits over time
+
+
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.bought_together(warehouse_orders(spark, data_dir))
+
+
+def sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.sales_forecast(warehouse_orders(spark, data_dir))
+
+
+def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return histories.price_history(warehouse_orders(spark, data_dir))
+
+
+def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return histories.customer_cohorts(warehouse_orders(spark, data_dir))
+
+
+def event_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits of the web shop's users, from its table of events."""
+    return histories.event_sessions(read_table(spark, data_dir, "events"))
+
+
+# Repair
+
+
+def warehouse_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the fact table (repeated lines, rounded margins), rebuild its summary and
+    read the fact table back. The given table is only read: the repaired one is
+    its next version, in a folder of this run."""
+    warehouse = WarehouseVersions(spark, run_folder(spark, "warehouse_repair"))
+    warehouse.publish({reloads.FACT: table_path(data_dir, "warehouse_orders")})
+    reloads.repair_warehouse(warehouse)
+    return warehouse.read(reloads.FACT)

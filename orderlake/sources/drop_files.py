@@ -25,7 +25,7 @@ line.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,8 +44,11 @@ REQUIRED_HEADER = ("Sales", "Profit", "Quantity", "Discount")
 CSV_FIELD = ',("[^"]*(?:""[^"]*)*"|[^,]*)'
 BYTE_ORDER_MARK = "\ufeff"
 
-LONG_COLUMNS = ("Row_ID", "Quantity")
-DOUBLE_COLUMNS = ("Sales", "Discount", "Profit", "Shipping_Cost")
+#: How columns are typed; all others stay text.
+COLUMN_TYPES = {
+    "Row_ID": "bigint", "Quantity": "bigint",
+    "Sales": "double", "Discount": "double", "Profit": "double", "Shipping_Cost": "double",
+}
 
 
 def split_fields(line: Column) -> Column:
@@ -66,13 +69,10 @@ def unquote(field: Column) -> Column:
     )
 
 
-_LONGEST_TOKEN = max(len(t) for t in NULL_TOKENS)
-
-
-def _null_if_token(v: Column) -> Column:
+def _null_if_token(v: Column, tokens: Sequence[str]) -> Column:
     """Null for the empty field and the missing-value tokens. Longer values,
     nearly all of them, are kept after one length test."""
-    return F.when((F.length(v) > _LONGEST_TOKEN) | ~(v.isin("", *NULL_TOKENS)), v)
+    return F.when((F.length(v) > max(map(len, tokens), default=0)) | ~(v.isin("", *tokens)), v)
 
 
 def to_long(v: Column) -> Column:
@@ -82,10 +82,6 @@ def to_long(v: Column) -> Column:
     return F.coalesce(v.try_cast("bigint"), whole)
 
 
-def to_double(v: Column) -> Column:
-    return v.try_cast("double")
-
-
 def header_positions(lines: DataFrame, columns: Sequence[str] = EXTRACT_COLUMNS) -> DataFrame:
     """One row per file: whether it is accepted, how many fields its header
     has and, for each wanted column, its 1-based position (0 when absent).
@@ -143,30 +139,41 @@ def classify_lines(
     return joined.withColumn("_accepted", accepted).withColumn("_kind", kind)
 
 
-def _typed(name: str) -> Column:
+def _typed(name: str, kind: str) -> Column:
     v = F.col(name)
-    if name in LONG_COLUMNS:
-        return to_long(v).alias(name)
-    if name in DOUBLE_COLUMNS:
-        return to_double(v).alias(name)
-    return v
+    if kind == "string":
+        return v
+    return (to_long(v) if kind == "bigint" else v.try_cast(kind)).alias(name)
 
 
 def parse_drop_files(
-    lines: DataFrame, columns: Sequence[str] = EXTRACT_COLUMNS, few_files: bool = False
+    lines: DataFrame,
+    columns: Sequence[str] = EXTRACT_COLUMNS,
+    few_files: bool = False,
+    null_tokens: Sequence[str] = NULL_TOKENS,
+    types: Mapping[str, str] = COLUMN_TYPES,
 ) -> DataFrame:
     """Typed order-line rows of every kept line of every accepted file, with
     ``source_file`` and ``line_no``. Repeated lines each give a row.
 
+    ``null_tokens`` are the texts that mean no value, besides the empty field, and
+    ``types`` maps columns to the Spark types that they are read as; text that a type
+    cannot hold becomes null.
+
     Each step is its own projection: cut the field out by its header
     position, unquote it, map missing-value tokens to null, then type it.
     Every value is computed once and read by the next step, which keeps the
     generated code per step small enough for the JIT compiler.
     """
-    return typed_rows(classify_lines(lines, columns, few_files), columns)
+    return typed_rows(classify_lines(lines, columns, few_files), columns, null_tokens, types)
 
 
-def typed_rows(classified: DataFrame, columns: Sequence[str] = EXTRACT_COLUMNS) -> DataFrame:
+def typed_rows(
+    classified: DataFrame,
+    columns: Sequence[str] = EXTRACT_COLUMNS,
+    null_tokens: Sequence[str] = NULL_TOKENS,
+    types: Mapping[str, str] = COLUMN_TYPES,
+) -> DataFrame:
     """The typed rows of the kept lines of already classified lines."""
     kept = classified.where(F.col("_kind") == "kept")
     keys = [F.col("file_name").alias("source_file"), F.col("line_no").cast(T.LongType()).alias("line_no")]
@@ -179,8 +186,8 @@ def typed_rows(classified: DataFrame, columns: Sequence[str] = EXTRACT_COLUMNS)
         *keys,
     )
     unquoted = cut.select(*[unquote(F.col(c)).alias(c) for c in columns], "source_file", "line_no")
-    texts = unquoted.select(*[_null_if_token(F.col(c)).alias(c) for c in columns], "source_file", "line_no")
-    return texts.select(*[_typed(c) for c in columns], "source_file", "line_no")
+    texts = unquoted.select(*[_null_if_token(F.col(c), null_tokens).alias(c) for c in columns], "source_file", "line_no")
+    return texts.select(*[_typed(c, types.get(c, "string")) for c in columns], "source_file", "line_no")
 
 
 def drop_file_audit(lines: DataFrame) -> DataFrame:

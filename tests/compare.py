@@ -6,9 +6,10 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
-TABLES = ("warehouse_orders", "order_extract", "extract_lines")
+TABLES = ("warehouse_orders", "order_extract", "extract_lines", "events")
 
 
 def duckdb_for(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -27,6 +28,8 @@ def _norm(v):
         return None
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime()
+    if isinstance(v, np.ndarray):
+        return tuple(_norm(x) for x in v)
     if hasattr(v, "item"):
         return _norm(v.item())
     return v

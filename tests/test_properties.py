@@ -19,6 +19,14 @@ def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=lambda r: tuple((v is None, str(v)) for v in r))
 
 
+def _flat(row):
+    """The values of a row by place, those of a map by place and key."""
+    found = {}
+    for i, v in enumerate(row):
+        found |= {f"{i}.{k}": x for k, x in v.items()} if isinstance(v, dict) else {str(i): v}
+    return found
+
+
 def test_monthly_sums_add_up_to_grand_total(spark, odd_dir):
     orders = warehouse_orders(spark, odd_dir)
     monthly = orders.groupBy(month_text("Order_Date")).agg(F.sum("Sales").alias("s"), F.sum("Profit").alias("p"))
@@ -91,4 +99,4 @@ def test_batches_read_the_same_through_the_report_cube(spark, request, tmp_path,
             y = _rows(spark.read.parquet(str(plain / name)))
             assert len(x) == len(y), name
             for r, s in zip(x, y):
-                assert r == pytest.approx(s, abs=0.0100001), name
+                assert _flat(r) == pytest.approx(_flat(s), abs=0.0100001), name

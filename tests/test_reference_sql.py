@@ -25,6 +25,12 @@ UNORDERED = {
     "clustered_load",
     "drop_file_audit",
     "drop_quarantine",
+    "bought_together",
+    "warehouse_repair",
+    "validated_load",
+    "sales_forecast",
+    "customer_cohorts",
+    "event_sessions",
 }
 
 
