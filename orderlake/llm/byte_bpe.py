@@ -32,7 +32,7 @@ _JOINED = r" (?:[\s\x0b\x1c-\x1f\x{85}\p{Z}]|\z)|\x00"
 _MARK = "\0"
 
 #: Words that a worker remembers, at about 250 bytes each; then it starts anew.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 400_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -50,7 +50,7 @@ class _Merges(dict):
         self._ranks, self._bytes = ranks, {i: t for t, i in ranks.items()}
 
     def __missing__(self, pair: tuple[int, int]) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > 300_000:
             self.clear()
         a, b = pair
         found = self[pair] = -1 if a < 0 or b < 0 else self._ranks.get(self._bytes[a] + self._bytes[b], -1)
@@ -194,24 +194,39 @@ def _token_bytes(path: str) -> pa.Array:
     return pa.array(tokens, pa.binary())
 
 
-def encode_bytes(documents: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+def _decoded(tokens: pa.Array, ids: pa.Array) -> pa.Array:
+    """The bytes that each list of ids stands for."""
+    ids = pc.fill_null(ids, pa.scalar([], ids.type))
+    flat = ids.flatten()
+    ends = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).to_numpy())]).astype(np.int64)
+    if tokens.null_count and tokens.take(flat).null_count:
+        raise ValueError("the vocabulary lacks an id of a text")
+    values, at = join_runs(tokens, flat, ends)
+    return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(at.astype(np.int32)), pa.py_buffer(values)])
+
+
+def encode_bytes(
+    documents: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, decode: bool = False
+) -> DataFrame:
     """One row (doc_id long, ids array<int>) per row of ``documents`` (doc_id, text).
 
     Ids are those of the whole text without special tokens: their strings in a
     text are ordinary text. A null or empty text has no ids. Repeated rows stay,
-    other columns are ignored, and an empty table gives an empty one.
+    other columns are ignored, and an empty table gives an empty one. ``decode``
+    adds what ``decode_bytes`` makes of the ids, in the same pass.
     """
+    names = ["doc_id", "ids", "decoded"] if decode else ["doc_id", "ids"]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(ranks_path, pattern)
         for batch in batches:
             for part in slices(batch, 1):
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), encoder.encode(part.column(1))], names=["doc_id", "ids"]
-                )
+                ids = encoder.encode(part.column(1))
+                also = [_decoded(_token_bytes(ranks_path), ids)] if decode else []
+                yield pa.RecordBatch.from_arrays([part.column(0), ids, *also], names=names)
 
     rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInArrow(encode, "doc_id long, ids array<int>")
+    return rows.mapInArrow(encode, "doc_id long, ids array<int>" + ", decoded binary" * decode)
 
 
 def decode_bytes(encoded: DataFrame, ranks_path: str) -> DataFrame:
@@ -221,19 +236,9 @@ def decode_bytes(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _token_bytes(ranks_path)
         for batch in batches:
             for part in slices(batch, 1):
-                ids = pc.fill_null(part.column(1), pa.scalar([], part.column(1).type))
-                flat = ids.flatten()
-                ends = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).to_numpy())]).astype(np.int64)
-                if tokens.null_count and tokens.take(flat).null_count:
-                    raise ValueError(f"{ranks_path} lacks an id of a text")
-                values, at = join_runs(tokens, flat, ends)
-                texts = [None, pa.py_buffer(at.astype(np.int32)), pa.py_buffer(values)]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(1), pa.Array.from_buffers(pa.binary(), part.num_rows, texts)],
-                    names=["doc_id", "ids", "decoded"],
-                )
+                decoded = _decoded(_token_bytes(ranks_path), part.column(1))
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), decoded], names=["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, decoded binary")

@@ -49,8 +49,7 @@ def byte_encoded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with a byte-level vocabulary and decode the ids
     again; return each one's number of ids and digests of both."""
     ranks = _vocabulary("byte_bpe_multi_50k.tiktoken")
-    encoded = byte_bpe.encode_bytes(_table(spark, data_dir, "documents"), ranks)
-    return byte_bpe.decode_bytes(encoded, ranks).select(
+    return byte_bpe.encode_bytes(_table(spark, data_dir, "documents"), ranks, decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),

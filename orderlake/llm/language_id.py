@@ -17,20 +17,31 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from orderlake.llm.word_tokens import slices
 
 #: Labelled documents that are read for the word frequencies, about; chosen by hash over the whole table.
 TRAINING_DOCUMENTS = 8_000
-#: Most frequent (language, word) pairs that the model keeps.
+#: (language, word) pairs that the model keeps: the most frequent words of each language, in equal shares.
 MODEL_WORDS = 50_000
 LONGEST_GRAM = 4
 UNKNOWN = "und"
 
 _REMEMBERED = 250_000
+#: Letters, and numerals other than digits, which ``_letters`` takes out.
 _LETTERS = r"[^\W\d_]+"
 
 
+def _letters(words: list[str]) -> list[str]:
+    """``words`` without numerals such as ² and Ⅷ, which part a word as spaces do."""
+    if all(map(str.isalpha, words)):
+        return words
+    return "".join(c if c.isalpha() else " " for c in " ".join(words)).split()
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Log frequencies by language: a row of ``table`` for each word and n-gram.
@@ -59,10 +70,12 @@ def fit_languages(labelled: DataFrame, sample: int = TRAINING_DOCUMENTS, words:
     share = min(1.0, sample / max(1, known.select("doc_id").count()))
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(math.ceil(share * 1_000_000)))
     split = F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")
-    most = (
-        chosen.select("lang", split).where("word <> ''").groupBy("lang", "word").count()
-        .orderBy(F.desc("count"), "lang", "word").limit(words).collect()
-    )
+    counts = chosen.select("lang", split).where("word <> ''").groupBy("lang", "word").count()
+    # The windows run over the words of the bounded sample.
+    ranked = counts.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word")))
+    languages = F.count_if(F.col("place") == 1).over(Window.partitionBy(F.lit(0)))
+    most = ranked.withColumn("languages", languages).where(F.col("place") * F.col("languages") <= words)
+    most = most.select("lang", "word", "count").collect()
     of_words: dict[str, Counter] = defaultdict(Counter)
     of_grams: dict[str, Counter] = defaultdict(Counter)
     for lang, word, n in most:
@@ -111,7 +124,7 @@ class _Scorer(dict):
 
     def __missing__(self, run: str) -> int:
         row = self[run] = len(self)
-        words, n = self._find(run.lower()), len(self._model.languages)
+        words, n = _letters(self._find(run.lower())), len(self._model.languages)
         for word in words:
             self.rows[row, :n] += self._word(word)
             if word in self._model.words:
@@ -137,6 +150,25 @@ class _Scorer(dict):
         return self._model.languages[best], float(odds[best] / odds.sum()), min(1.0, float(fit))
 
 
+def judge_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """Each row of ``documents`` whole as ``document``, with lang_pred, score and fit
+    (see ``predict_languages``)."""
+    sent = documents.sparkSession.sparkContext.broadcast(model)  # its size is bounded by MODEL_WORDS
+    rows = documents.select(F.col("text").cast("string").alias("text"), F.struct(documents.columns).alias("document"))
+    kinds = (pa.string(), pa.float64(), pa.float64())
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = _Scorer(sent.value)
+        for batch in batches:
+            for part in slices(batch, 0):
+                found = [scorer.score(t.as_py()) for t in part.column(0)]
+                judged = [pa.array([f[k] for f in found], kind) for k, kind in enumerate(kinds)]
+                yield pa.RecordBatch.from_arrays([part.column(1), *judged], names=["document", "lang_pred", "score", "fit"])
+
+    fields = T.StructType([rows.schema["document"]]).add("lang_pred", "string").add("score", "double").add("fit", "double")
+    return rows.mapInArrow(predict, fields)
+
+
 def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """doc_id, lang_pred, score (its posterior, 0 to 1) and fit of every document.
 
@@ -146,20 +178,8 @@ def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     score and fit 0. Ties go to the language that sorts first. Repeated rows are scored
     alike, and an empty table gives an empty one.
     """
-    sent = documents.sparkSession.sparkContext.broadcast(model)  # its size is bounded by MODEL_WORDS
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = _Scorer(sent.value)
-        for batch in batches:
-            found = [scorer.score(t.as_py()) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array([f[k] for f in found], t) for k, t in enumerate((pa.string(), pa.float64(), pa.float64())))],
-                names=["doc_id", "lang_pred", "score", "fit"],
-            )
-
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        predict, "doc_id long, lang_pred string, score double, fit double"
-    )
+    judged = judge_documents(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), model)
+    return judged.select("document.doc_id", "lang_pred", "score", "fit")
 
 
 def least_fits(labelled: DataFrame, sample: int = TRAINING_DOCUMENTS) -> dict[str, float]:

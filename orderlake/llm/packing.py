@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Documents packed together. Their last few windows are all that stays part empty.
@@ -76,21 +76,6 @@ def pack_documents(tokens: DataFrame, window: int = 2048, n_documents: int | Non
     """
     n_groups = max(1, -(-(tokens.count() if n_documents is None else n_documents) // GROUP_DOCUMENTS))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for doc, ids in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                n = len(ids or b"") // 4
-                rows += [
-                    (doc, at, min(window, n - at), n, ids[4 * at : 4 * (at + window)])
-                    for at in range(0, n, window)
-                ]
-            if rows:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c) for c in zip(*rows, strict=True)][:4] + [pa.array([r[4] for r in rows], pa.binary())],
-                    schema=piece,
-                )
-
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, windows = None, OpenWindows(window)
         for batch in batches:
@@ -107,12 +92,15 @@ def pack_documents(tokens: DataFrame, window: int = 2048, n_documents: int | Non
                 names=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"],
             )
 
-    piece = pa.schema(
-        [("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("doc_tokens", pa.int64()), ("ids", pa.binary())]
-    )
-    pieces = tokens.select("doc_id", "ids").mapInArrow(
-        cut, "doc_id long, start long, length long, doc_tokens long, ids binary"
-    )
+    n = F.coalesce(F.octet_length("ids") / 4, F.lit(0)).cast("long")
+    starts = F.when(n > 0, F.sequence(F.lit(0).cast("long"), n - 1, F.lit(window).cast("long")))
+
+    def piece(start: Column) -> Column:
+        ids = F.substring("ids", (4 * start + 1).cast("int"), F.lit(4 * window))
+        return F.struct(start.alias("start"), F.least(n - start, F.lit(window)).alias("length"), n.alias("doc_tokens"), ids.alias("ids"))
+
+    # Cut by Spark itself: a second Python step would hold a worker of its own for each task.
+    pieces = tokens.select("doc_id", F.inline(F.transform(starts, piece)))
     # A document's pieces share no window by need, so even one huge document spreads over all groups.
     part = F.pmod(F.xxhash64("doc_id", "start"), F.lit(n_groups)).cast("int")
     return (

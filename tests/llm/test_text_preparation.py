@@ -106,17 +106,26 @@ def test_byte_encoding_equals_the_library_and_decodes(spark, odd):
     for row in byte_bpe.decode_bytes(byte_bpe.encode_bytes(odd, path), path).collect():
         text = ODD[row["doc_id"]] or ""
         assert row["ids"] == library.encode_ordinary(text) and bytes(row["decoded"]) == text.encode()
+    both = byte_bpe.encode_bytes(odd, path, decode=True)
+    assert [bytes(r["decoded"]) for r in both.orderBy("doc_id").collect()] == [(t or "").encode() for t in ODD]
 
 
 def test_languages_of_unseen_texts(spark):
     taught = {"en": "the wind and the harbour of winter", "de": "der wind und die stube im winter", "fr": "le vent et la rive en hiver"}
     rows = [(i, t, lang) for i, (lang, t) in enumerate(taught.items())] + [(9, "??", None), (10, None, "en")]
     model = language_id.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
-    asked = ["winters of the harbours", "die stuben", "rives et vents", "42 !!", "", None]
+    asked = ["winters of the harbours", "die stuben", "rives et vents", "42 !! ² ½ Ⅷ", "", None]
     found = language_id.predict_languages(spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string"), model)
     assert [r["lang_pred"] for r in found.orderBy("doc_id").collect()] == ["en", "de", "fr", "und", "und", "und"]
 
 
+def test_a_rare_language_keeps_its_words(spark):
+    rows = [(i, f"harbour{i % 26 * 'a'} of the wind", "en") for i in range(200)] + [(999, "der wind und die stube", "de")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.fit_languages(docs, words=10)
+    assert model.languages == ["de", "en"] and {"der", "die", "the", "of"} <= set(model.words)
+
+
 def test_texts_in_an_unlearned_language_go(spark):
     taught = {
         "en": "the wind and harbour of winter is cold when boats come home with fish for all people in town",
@@ -128,8 +137,9 @@ def test_texts_in_an_unlearned_language_go(spark):
     rows += [(900, rows[70][1], None), (901, "il vento della sera porta le barche verso il porto e tutti cantano insieme fino al mattino " * 3, None)]
     rows += [(902, "ветер несёт лодки домой когда наступает холодная зима и люди поют песни у моря " * 3, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
-    kept = {r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()}
-    assert kept == {*range(120), 900}
+    docs = docs.unionAll(spark.createDataFrame([(None, rows[3][1], "en")], docs.schema))
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert kept.schema == docs.schema and {r["doc_id"] for r in kept.collect()} == {*range(120), 900, None}
 
 
 def test_repeated_windows_by_brute_force():
