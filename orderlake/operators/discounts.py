@@ -66,3 +66,18 @@ def discount_profit_fit(orders: DataFrame) -> DataFrame:
         F.when(ok, F.col("_intercept")).alias("intercept"),
         F.when(ok, F.col("_r")).alias("r"),
     )
+
+
+def discount_cap_effect(orders: DataFrame, cap: float = 0.4) -> DataFrame:
+    """Each segment's profit as it was, and as it would be had no line been discounted
+    by more than ``cap``: the same units at the capped price, for the same cost.
+
+    Lines discounted above the cap and below 1 gain as much profit as sales; all
+    others stay as they are. One row per (Category, Region), null being a value."""
+    capped = (F.col("Discount") > cap) & (F.col("Discount") < 1)
+    gain = F.when(capped, F.col("Sales") / (1 - F.col("Discount")) * (1 - cap) - F.col("Sales")).otherwise(0.0)
+    return orders.groupBy("Category", "Region").agg(
+        F.count_if(capped).alias("lines_capped"),
+        F.sum("Profit").alias("actual_profit"),
+        F.sum(F.col("Profit") + gain).alias("capped_profit"),
+    )

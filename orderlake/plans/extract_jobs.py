@@ -175,3 +175,11 @@ def validated_load(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = WarehouseVersions(spark, run_folder(spark, "validated_load"))
     reloads.validated_reload(warehouse, order_extract(spark, data_dir))
     return warehouse.read(reloads.QUARANTINE)
+
+
+def gap_filled_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload fact table and summary with missing dates, names, regions and categories
+    taken from other lines of the order or product; returns the fact table."""
+    warehouse = WarehouseVersions(spark, run_folder(spark, "gap_filled_load"))
+    reloads.gap_filled_reload(warehouse, order_extract(spark, data_dir))
+    return warehouse.read(reloads.FACT)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from orderlake.functions import is_missing, parse_order_date
 from orderlake.operators.quality import drop_critical_nulls
 from orderlake.operators.transform import DATE_COLUMNS, coerce_dates, row_margin, segment_summary
-from orderlake.plans.etl import checked_extract
+from orderlake.plans.etl import build_fact, checked_extract
 from orderlake.session import materialize
 from orderlake.sources.versions import NewVersion, WarehouseVersions
 
@@ -77,6 +77,41 @@ def validated_reload(warehouse: WarehouseVersions, extract: DataFrame, rules: di
     new.publish()
 
 
+# Reload that fills gaps
+
+#: Which columns a line can take from other lines with the same key.
+SHARED_BY = {
+    "Order_ID": ("Order_Date", "Ship_Date", "Customer_Name", "Region"),
+    "Product_ID": ("Category", "Sub_Category"),
+}
+
+
+def gaps_filled(fact: DataFrame, shared_by: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
+    """``fact`` with nulls filled from other lines of the same order or product, and
+    rows that are then equal kept once.
+
+    A null is filled only where those lines agree on one value; a null key matches
+    nothing. Values are read as they were before any filling. Only keys with a gap
+    that can be filled are joined, so a product that a third of all lines share
+    meets its lines in no single task: its few values are broadcast, or its lines split.
+    """
+    filled = fact
+    for key, columns in (shared_by or SHARED_BY).items():
+        agreed = [F.when(F.min(c) == F.max(c), F.min(c)).alias(f"_{c}") for c in columns]
+        gap = F.max(F.array_contains(F.array(*[F.col(c).isNull() for c in columns]), True)).alias("_gap")
+        known = fact.where(F.col(key).isNotNull()).groupBy(key).agg(gap, *agreed).where("_gap").drop("_gap")
+        found = {c: F.coalesce(c, f"_{c}").alias(c) for c in columns}
+        filled = filled.join(known, key, "left").select(*[found.get(c, F.col(c)) for c in fact.columns])
+    return filled.distinct()
+
+
+def gap_filled_reload(warehouse: WarehouseVersions, extract: DataFrame) -> None:
+    """Reload the warehouse from ``extract`` with the gaps of its lines filled."""
+    new = warehouse.begin()
+    write_fact_and_summary(new, gaps_filled(materialize(build_fact(checked_extract(extract)))))
+    new.publish()
+
+
 # Reload from the archive of drop files
 
 

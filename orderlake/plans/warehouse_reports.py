@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.operators import approx, audits, baskets, dashboard, discounts, forecast, histories, profile, quality
-from orderlake.operators import reports
+from orderlake.operators import approx, audits, baskets, cube, dashboard, discounts, forecast, histories, profile
+from orderlake.operators import quality, reports
 from orderlake.plans import batches, reloads
 from orderlake.session import run_folder
 from orderlake.sources.tables import read_table, table_path, warehouse_orders
@@ -192,6 +192,22 @@ def event_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return histories.event_sessions(read_table(spark, data_dir, "events"))
 
 
+# Drill-downs and pricing policy
+
+
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the totals of every drill-down as a table and read it back."""
+    warehouse = WarehouseVersions(spark, run_folder(spark, "sales_cube"))
+    new = warehouse.begin()
+    new.write("sales_cube", cube.sales_cube(warehouse_orders(spark, data_dir)))
+    new.publish()
+    return warehouse.read("sales_cube")
+
+
+def discount_cap_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    return discounts.discount_cap_effect(warehouse_orders(spark, data_dir))
+
+
 # Repair
 
 

@@ -10,6 +10,8 @@ import numpy as np
 import pytest
 
 from orderlake.operators.baskets import bought_together
+from orderlake.operators.cube import sales_cube
+from orderlake.operators.discounts import discount_cap_effect
 from orderlake.operators.forecast import sales_forecast
 from orderlake.operators.histories import customer_cohorts, event_sessions, price_history
 from orderlake.sources.tables import warehouse_orders
@@ -123,3 +125,16 @@ def test_visits_by_a_sequential_pass(spark):
             want.append([user, ts, ts, 1, int(kind == "purchase")])
     found = event_sessions(spark.createDataFrame(rows + rows[:300], EVENTS), gap_minutes=20)
     assert sorted(list(r) for r in found.collect()) == want
+
+
+def test_cube_and_discount_cap_of_a_few_lines(spark):
+    rows = [("1", DAY, "A", "N", "c", 10.0, 1.0, 0.5), ("1", DAY, "A", None, "c", 20.0, 2.0, 0.4), ("2", None, "B", "N", "c", 5.0, -1.0, None), (None, DAY, "A", "N", "c", 1.0, 0.0, 1.0)]
+    df = spark.createDataFrame(rows, "Order_ID string, Order_Date timestamp_ntz, Category string, Region string, Segment string, Sales double, Profit double, Discount double")
+    found = {tuple(r)[:5]: tuple(r)[5:] for r in sales_cube(df).collect()}
+    assert found["", None, None, None, None] == (2, 36.0, 2.0)
+    assert found["Region", None, None, "N", None] == (2, 16.0, 0.0) and found["Region", None, None, None, None] == (1, 20.0, 2.0)
+    assert found["order_year,Category", 2024, "A", None, None] == (1, 31.0, 3.0) and len({k[0] for k in found}) == 16
+    # Undiscounted 20, so 12 at the cap: 2 more than the 10 paid.
+    assert {(r[0], r[1]): tuple(r)[2:] for r in discount_cap_effect(df).collect()} == {
+        ("A", "N"): (1, 1.0, 3.0), ("A", None): (0, 2.0, 2.0), ("B", "N"): (0, -1.0, -1.0),
+    }

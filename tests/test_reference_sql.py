@@ -31,6 +31,9 @@ UNORDERED = {
     "sales_forecast",
     "customer_cohorts",
     "event_sessions",
+    "sales_cube",
+    "discount_cap_effect",
+    "gap_filled_load",
 }
 
 

@@ -200,3 +200,20 @@ def test_cutoffs_do_not_move_with_the_drivers_zone(spark, driver_zone):
     files = spark.createDataFrame([("a", dt.datetime(2024, 7, 1))], "file_name string, received_at timestamp_ntz")
     latest = files.select(F.col("file_name").alias("source_file"), F.lit(None).cast("timestamp_ntz").alias("_latest"))
     assert incremental.file_cutoffs(latest, files, at).select(F.col("_cutoff").cast("string")).first()[0] == "2024-06-30 00:00:00"
+
+
+# Gaps filled from other lines
+
+
+def test_gaps_are_filled_only_where_lines_agree(spark):
+    rows = [
+        ("1", "p", "N", "A", 1), ("1", "p", None, None, 2), ("1", "q", None, "B", 3), ("2", "q", "N", None, 4), ("2", "q", "S", "C", 5),
+        ("2", "r", None, None, 6), (None, "p", None, None, 7), ("1", None, None, None, 8), ("1", "p", "N", "A", 2),
+    ]
+    fact = spark.createDataFrame(rows, "Order_ID string, Product_ID string, Region string, Category string, Row_ID int")
+    found = reloads.gaps_filled(fact, {"Order_ID": ("Region",), "Product_ID": ("Category",)})
+    want = {
+        ("1", "p", "N", "A", 1), ("1", "p", "N", "A", 2), ("1", "q", "N", "B", 3), ("2", "q", "N", None, 4), ("2", "q", "S", "C", 5),
+        ("2", "r", None, None, 6), (None, "p", None, "A", 7), ("1", None, "N", None, 8),
+    }
+    assert found.count() == len(want) and set(map(tuple, found.collect())) == want
