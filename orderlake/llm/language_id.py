@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -150,11 +150,11 @@ class _Scorer(dict):
         return self._model.languages[best], float(odds[best] / odds.sum()), min(1.0, float(fit))
 
 
-def judge_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Each row of ``documents`` whole as ``document``, with lang_pred, score and fit
-    (see ``predict_languages``)."""
+def judge_documents(documents: DataFrame, model: LanguageModel, keep: Sequence[str] | None = None) -> DataFrame:
+    """Each row of ``documents``, or its columns ``keep``, as ``document``, with
+    lang_pred, score and fit (see ``predict_languages``)."""
     sent = documents.sparkSession.sparkContext.broadcast(model)  # its size is bounded by MODEL_WORDS
-    rows = documents.select(F.col("text").cast("string").alias("text"), F.struct(documents.columns).alias("document"))
+    rows = documents.select(F.col("text").cast("string").alias("text"), F.struct(keep or documents.columns).alias("document"))
     kinds = (pa.string(), pa.float64(), pa.float64())
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,7 +178,7 @@ def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     score and fit 0. Ties go to the language that sorts first. Repeated rows are scored
     alike, and an empty table gives an empty one.
     """
-    judged = judge_documents(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), model)
+    judged = judge_documents(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), model, ["doc_id"])
     return judged.select("document.doc_id", "lang_pred", "score", "fit")
 
 
