@@ -7,117 +7,41 @@ and form an equivalence class. A class is valid if it has a container and covers
 at least half of the site's pages; the valid classes are the site's template.
 Its texts are fixed, and what a page has between them is the page's own text.
 A value that many pages happen to have, such as a table cell "0", follows no
-container from page to page, so its class has none and the value stays.
+container from page to page, so its class has none and the value stays. So does a
+fixed heading that names text of the page's own, such as "Ingredients" in recipes.
 """
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
-from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|iframe|textarea|title)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>"
-    r"|<[!?][^>]*>",
-    re.S | re.I,
-)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
-_CLASS = re.compile(r"""\bclass\s*=\s*["']?([a-zA-Z][a-zA-Z_-]*)""", re.I)
-
-#: Elements that hold others and so can be tokens of a template.
-CONTAINERS = frozenset("body div section article main table td nav aside header footer form menu dialog".split())
-#: Elements that begin and end a block of text.
-BLOCKS = CONTAINERS | frozenset(
-    "html head p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd tr th thead tbody caption blockquote pre figure figcaption "
-    "address fieldset details summary hr".split()
-)
-#: Elements that never hold the article.
-ASIDE = frozenset("head nav aside footer form menu dialog button select".split())
-#: Words in a class, id or role that mark a part of the page beside the article.
-ASIDE_NAMES = frozenset(
-    "ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent notice notices alert "
-    "popup modal newsletter subscribe subscription sidebar menu nav navbar navigation breadcrumb breadcrumbs footer "
-    "comment comments disqus share sharing social related recommended widget toolbar pagination search login "
-    "complementary contentinfo".split()
-)
+from orderlake.llm.page_blocks import Block, digest, read_blocks
+from orderlake.session import materialize
 
 #: Distinct pages of a site that must share a text before it can be fixed.
 LEAST_PAGES = 3
+#: Templates of all sites up to this size are sent to every executor.
+BROADCAST_BYTES = 32 << 20
+#: Parts over which each site's pages are spread where the templates are larger.
+SITE_PARTS = 64
 
 
-def _beside(name: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element is beside the article; an article may have a header of its own."""
-    if name in ASIDE or name == "header" and not in_article:
-        return True
-    if name == "body" or not attributes or name not in BLOCKS:
-        return False
-    found = {w for names in _NAMES.findall(attributes) for w in re.split(r"[^a-z]+", names.lower())}
-    return bool(found & ASIDE_NAMES) or not in_article and bool(found & {"header", "masthead"})
-
-
-def read_blocks(html: str | None) -> tuple[list[tuple[str, str]], Counter]:
-    """The page's blocks of text outside of menus and the like, each with the path
-    of its container, and how often each container's path occurs."""
-    html = html or ""
-    blocks: list[tuple[str, str]] = []
-    opened: Counter = Counter({"": 1})
-    stack: list[tuple[str, str]] = [("", "")]  # (element, path)
-    text: list[str] = []
-    skip, depth, at = "", 0, 0  # the element that is being left out, and its open namesakes
-
-    def close() -> None:
-        if text:
-            if block := " ".join(unescape("".join(text)).split()):
-                blocks.append((stack[-1][1], block))
-            text.clear()
-
-    for mark in _MARKUP.finditer(html):
-        if not skip and mark.start() > at:
-            text.append(html[at : mark.start()])
-        at = mark.end()
-        name = (mark[3] or "").lower()
-        if not name:
-            continue
-        if skip:
-            if name == skip:
-                depth += -1 if mark[2] else 1
-                if not depth:
-                    skip = ""
-            continue
-        if name == "br":
-            text.append(" ")
-        if name in BLOCKS:
-            close()
-        if mark[2]:
-            if name in CONTAINERS and any(name == s[0] for s in stack):
-                while stack.pop()[0] != name:
-                    pass
-        elif _beside(name, mark[4], any(s[0] in ("article", "main") for s in stack)):
-            close()
-            skip, depth = name, 1
-        elif name in CONTAINERS and not mark[4].endswith("/"):
-            kind = _CLASS.search(mark[4])
-            path = f"{stack[-1][1]}>{name}" + (f".{kind[1].lower()}" if kind else "")
-            stack.append((name, path))
-            opened[path] += 1
-    if not skip and at < len(html):
-        text.append(html[at:])
-    close()
-    return blocks, opened
-
-
-def _token(path: str, text: str = "") -> int:
-    """A container, or a block of text in it, as a signed 64-bit number."""
-    from xxhash import xxh3_64_intdigest
-
-    return xxh3_64_intdigest(f"{path}\0{text}".encode("utf-8", "replace")) - (1 << 63)
+def _own_text(blocks: list[Block], fixed: set[int]) -> list[str]:
+    """The texts that are not fixed, and the labels that name one of them."""
+    kept: list[str] = []
+    after = None  # the next block, if it stays
+    for block in reversed(blocks):
+        if digest(block.path, block.text) not in fixed or after and after.number < block.until:
+            kept.append(block.text)
+            after = block
+        else:
+            after = None
+    return kept[::-1]
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
@@ -134,65 +58,68 @@ def site_templates(pages: DataFrame) -> DataFrame:
                 blocks, opened = read_blocks(html)
                 if not blocks:
                     continue
-                found = [{"token": _token(path), "is_text": False, "n": n} for path, n in opened.items()]
-                found += [{"token": t, "is_text": True, "n": n} for t, n in Counter(_token(*b) for b in blocks).items()]
+                found = [{"token": path, "is_text": False, "n": n} for path, n in opened.items()]
+                texts = Counter(digest(b.path, b.text) for b in blocks)
+                found += [{"token": t, "is_text": True, "n": n} for t, n in texts.items()]
                 sites.append(site)
-                keys.append(_token(str(sorted((t["token"], t["n"]) for t in found))))
+                keys.append(digest(0, str(sorted((t["token"], t["n"]) for t in found))))
                 tokens.append(found)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(sites, pa.string()), pa.array(keys, pa.int64()), pa.array(tokens, token_type)], names=["site", "page", "tokens"]
             )
 
     token_type = pa.list_(pa.struct([("token", pa.int64()), ("is_text", pa.bool_()), ("n", pa.int32())]))
-    found = pages.select("site", "html").mapInArrow(
+    found = pages.where("site is not null").select("site", "html").mapInArrow(
         read, "site string, page long, tokens array<struct<token: long, is_text: boolean, n: int>>"
     )
-    each = (
+    tokens = materialize(
         found.dropDuplicates(["site", "page"]).select("site", "page", F.inline("tokens"))
         .groupBy("site", "token", "is_text")
         .agg(F.bit_xor(F.xxhash64("page", "n")).alias("vector"), F.count("*").alias("n_pages"))
         .where(F.col("n_pages") >= LEAST_PAGES)
     )
-    classes = each.groupBy("site", "vector").agg(
-        F.max("n_pages").alias("n_pages"),
-        F.bool_or(~F.col("is_text")).alias("framed"),
-        F.collect_list(F.when(F.col("is_text"), F.col("token"))).alias("texts"),
-    )
-    # The page itself is a container, so the largest class has all pages of the site.
-    sites = classes.where("framed").groupBy("site").agg(
-        F.max("n_pages").alias("site_pages"), F.collect_list(F.struct("n_pages", "texts")).alias("classes")
+    # Every page has the token 0 once. Half of the pages can share no more tokens than two pages have.
+    sites = tokens.where("token = 0 and not is_text").select("site", F.col("n_pages").alias("site_pages"))
+    return (
+        tokens.join(sites, "site").where("2 * n_pages >= site_pages")
+        .groupBy("site", "vector")
+        .agg(F.bool_or(~F.col("is_text")).alias("framed"), F.collect_list(F.when(F.col("is_text"), F.col("token"))).alias("texts"))
+        .where(F.col("framed") & (F.size("texts") > 0))
+        .groupBy("site").agg(F.flatten(F.collect_list("texts")).alias("fixed"))
     )
-    valid = F.filter("classes", lambda c: 2 * c["n_pages"] >= F.col("site_pages"))
-    return sites.select("site", F.flatten(F.transform(valid, lambda c: c["texts"])).alias("fixed"))
 
 
-def extract_text(pages: DataFrame) -> DataFrame:
+def extract_text(pages: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """page_id, url and text of every page in ``pages`` (page_id, url, html).
 
     The text is that of all containers outside of menus and the like, without
     the fixed texts of the site's template. Blocks follow in page order with an
     empty line between them; character references are decoded and white space
-    inside a block is one space. A null or empty page has the text ''. Repeated
-    rows stay; an empty table gives an empty one; other columns are left out.
+    inside a block is one space. A null or empty page has the text ''. A page whose
+    url names no host belongs to no site and has no template. Repeated rows stay;
+    an empty table gives an empty one; other columns are left out.
     """
-    site = F.coalesce(F.lower(F.regexp_extract("url", r"^\w+://([^/?#]+)", 1)), F.lit(""))
-    rows = pages.select(F.col("page_id").cast("long"), "url", F.col("html").cast("string"), site.alias("site"))
+    host = F.lower(F.regexp_extract("url", r"^\w+://([^/?#]+)", 1))
+    rows = pages.select(
+        F.col("page_id").cast("long"), "url", F.col("html").cast("string"), F.when(host != "", host).alias("site")
+    )
+    templates = materialize(site_templates(rows))
+    size = templates.agg(F.sum(F.length("site") + 8 * F.size("fixed"))).first()[0] or 0
+    if size <= broadcast_bytes:
+        joined = rows.join(F.broadcast(templates), "site", "left")
+    else:  # a large site's pages must not meet in one task
+        parts = templates.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SITE_PARTS - 1))))
+        spread = rows.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.lit(SITE_PARTS)).cast("int"))
+        joined = spread.join(parts, ["site", "part"], "left")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = []
-            for html, fixed in zip(batch.column("html").to_pylist(), batch.column("fixed").to_pylist(), strict=True):
-                blocks = read_blocks(html)[0]
-                if fixed:
-                    template = set(fixed)
-                    blocks = [b for b in blocks if _token(*b) not in template]
-                texts.append("\n\n".join(text for _, text in blocks))
+            texts = [
+                "\n\n".join(_own_text(read_blocks(html)[0], set(fixed or ())))
+                for html, fixed in zip(batch.column("html").to_pylist(), batch.column("fixed").to_pylist(), strict=True)
+            ]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], names=["page_id", "url", "text"]
             )
 
-    return (
-        rows.join(site_templates(rows), "site", "left")
-        .select("page_id", "url", "html", "fixed")
-        .mapInArrow(extract, "page_id long, url string, text string")
-    )
+    return joined.select("page_id", "url", "html", "fixed").mapInArrow(extract, "page_id long, url string, text string")
