@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions import month_text
 from orderlake.operators import profile, quality, transform
-from orderlake.plans import batches, etl, incremental, reloads
+from orderlake.plans import batches, etl, incremental, reloads, star
 from orderlake.session import run_folder
 from orderlake.sources.sinks import replace_clustered
 from orderlake.sources.tables import FACT_COLUMNS, order_extract, table_path, warehouse_orders
@@ -183,3 +183,11 @@ def gap_filled_load(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = WarehouseVersions(spark, run_folder(spark, "gap_filled_load"))
     reloads.gap_filled_reload(warehouse, order_extract(spark, data_dir))
     return warehouse.read(reloads.FACT)
+
+
+def star_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the extract as customers, products, places and a slim fact table, and
+    return the fact table joined with them."""
+    warehouse = WarehouseVersions(spark, run_folder(spark, "star_schema_load"))
+    star.load_star_schema(warehouse, _fact(spark, data_dir))
+    return star.star_lines(warehouse)

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.operators import approx, audits, baskets, cube, dashboard, discounts, forecast, histories, profile
-from orderlake.operators import quality, reports
+from orderlake.operators import approx, audits, baskets, cube, customers, dashboard, discounts, forecast, histories
+from orderlake.operators import profile, quality, reports
 from orderlake.plans import batches, reloads
 from orderlake.session import run_folder
 from orderlake.sources.tables import read_table, table_path, warehouse_orders
@@ -187,6 +187,14 @@ def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return histories.customer_cohorts(warehouse_orders(spark, data_dir))
 
 
+def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_rfm(warehouse_orders(spark, data_dir))
+
+
+def loss_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.loss_risk(warehouse_orders(spark, data_dir))
+
+
 def event_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits of the web shop's users, from its table of events."""
     return histories.event_sessions(read_table(spark, data_dir, "events"))

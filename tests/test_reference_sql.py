@@ -30,6 +30,7 @@ UNORDERED = {
     "validated_load",
     "sales_forecast",
     "customer_cohorts",
+    "customer_rfm",
     "event_sessions",
     "sales_cube",
     "discount_cap_effect",
