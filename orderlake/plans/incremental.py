@@ -196,9 +196,9 @@ def append_missing_lines(spark: SparkSession, table: GrowingTable, candidates: D
 def file_fact_rows(parsed: DataFrame) -> DataFrame:
     """Fact rows of parsed drop-file lines, per file: exact repeats within a
     file kept once, rows missing Sales or Profit dropped, dates parsed,
-    Profit_Margin added; ``source_file`` kept."""
+    Profit_Margin added; ``source_file`` and the first ``line_no`` kept."""
     cols = [c for c in FACT_COLUMNS if c != "Profit_Margin"]
-    distinct = parsed.select(*cols, "source_file").dropDuplicates()
+    distinct = parsed.groupBy(*cols, "source_file").agg(F.min("line_no").alias("line_no"))
     gated = distinct.where(~is_missing("Sales") & ~is_missing("Profit"))
     dated = coerce_dates(gated)
     return dated.withColumn("Profit_Margin", margin_or_zero("Profit", "Sales"))
@@ -253,7 +253,7 @@ def apply_drop_files(
         of_load.where("_file").select("source_file", "_latest")
     )
     cuts = file_cutoffs(latest, files, start).withColumnRenamed("file_name", "source_file")
-    keyed = join_per_key(rows, cuts, "source_file", [c for c in FACT_COLUMNS if c != "Profit_Margin"])
+    keyed = join_per_key(rows, cuts, "source_file", "line_no")
     keep = F.col("_cutoff").isNull() | (F.col("Order_Date") > F.col("_cutoff"))
     appended = keyed.where(keep).select(*FACT_COLUMNS, F.col("source_file").alias(LOAD_COLUMN))
     table.append(appended)

@@ -12,8 +12,8 @@ Parsing stays inside the JVM:
   (commas and doubled quotes included) whole; a used field then loses its
   outer quotes and has doubled quotes turned into one;
 * each file's header becomes a row of column positions, joined to the file's
-  lines on file_name. That table has one row per file; the join is salted by
-  line number (:mod:`orderlake.operators.keyed_join`), so a file holding a
+  lines on file_name. That table has one row per file; the join goes by blocks of
+  line numbers (:mod:`orderlake.operators.keyed_join`), so a file holding a
   large share of all lines is spread over many tasks, and adaptive execution
   may still broadcast the header table when it is small;
 * values are picked by position, missing-value tokens become null and the
@@ -127,7 +127,7 @@ def classify_lines(
     if few_files:
         joined = split.join(F.broadcast(heads), "file_name", "left")
     else:
-        joined = join_per_key(split, heads, "file_name", ["line_no"], how="left")
+        joined = join_per_key(split, heads, "file_name", "line_no", how="left")
     accepted = F.coalesce(F.col("_accepted"), F.lit(False))
     kind = (
         F.when(F.col("line_no") == 1, "header")

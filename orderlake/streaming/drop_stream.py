@@ -11,10 +11,10 @@ A. **parse** (stateless): each micro-batch of line files is parsed and gated
    folder and held-back lines to a quarantine folder, both in a sub-folder
    named after the batch id and replaced whole, so a replayed batch rewrites
    its own output instead of adding a second copy.
-B. **load** (stateful): staged rows stream through ``dropDuplicates`` over all
-   21 fact columns. The state store remembers every row ever loaded (in the
-   checkpoint), so a row equal to one already loaded, from this or any earlier
-   file, is dropped; a re-sent file adds nothing, and so do staged files that a
+B. **load** (stateful): staged rows stream through ``dropDuplicates`` over a
+   128-bit digest of all 21 fact columns. The state store remembers the digest
+   of every row ever loaded (in the checkpoint), so a row equal to one already
+   loaded, from this or any earlier file, is dropped; a re-sent file adds nothing, and so do staged files that a
    replay of stage A rewrote. New rows are written to the fact folder, and
    their totals (overall, per month, per region; one grouping-sets
    aggregation) to a per-batch delta table.
@@ -34,7 +34,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -188,10 +188,20 @@ def _parse_query(spark: SparkSession, landing: str, folders: DropStreamFolders,
     )
 
 
+def row_digest() -> Column:
+    """16 bytes that stand for a fact row: equal for equal rows, null equal to null.
+
+    The values are written under their column names, so a null and its neighbour
+    can't change places unseen, and as text, which keeps every digit."""
+    return F.unhex(F.md5(F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in FACT_COLUMNS]))))
+
+
 def _load_query(spark: SparkSession, folders: DropStreamFolders):
     staged = spark.readStream.schema(FACT_SCHEMA).parquet(f"{folders.staging}/*")
     return (
-        staged.dropDuplicates()
+        staged.withColumn("_digest", row_digest())
+        .dropDuplicates(["_digest"])
+        .drop("_digest")
         .writeStream.foreachBatch(_load_batch(folders))
         .option("checkpointLocation", folders.checkpoint("load"))
     )

@@ -7,6 +7,8 @@ offsets are exercised.
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -149,7 +151,7 @@ def test_approx_profile_quartiles_near_exact(spark, sf001):
             assert lo - 0.01 * n <= target <= hi + 0.01 * n
 
 
-def test_salted_join_matches_plain_join_and_spreads_a_hot_key(spark):
+def test_join_by_blocks_matches_plain_join_and_spreads_a_hot_key(spark):
     from orderlake.operators.keyed_join import join_per_key
 
     spark.conf.set("spark.sql.adaptive.enabled", "false")
@@ -160,12 +162,19 @@ def test_salted_join_matches_plain_join_and_spreads_a_hot_key(spark):
             [("hot" if i % 3 == 0 else f"f{i % 50}", i) for i in range(3000)], "file_name string, line_no long"
         )
         heads = spark.createDataFrame([(f"f{i}", i) for i in range(50)] + [("hot", 99)], "file_name string, width int")
-        salted = join_per_key(lines, heads, "file_name", ["line_no"])
-        plain = lines.join(heads, "file_name")
-        assert sorted(map(tuple, salted.select("file_name", "line_no", "width").collect())) == sorted(
-            map(tuple, plain.select("file_name", "line_no", "width").collect())
+        # One file with far-off and missing numbers, one without a head.
+        lines = lines.unionAll(
+            spark.createDataFrame([("odd", 10**15), ("odd", None), ("odd", 3), ("none", 1)], lines.schema)
         )
-        tasks = salted.where(F.col("file_name") == "hot").select(F.spark_partition_id()).distinct().count()
+        heads = heads.unionAll(spark.createDataFrame([("odd", 7)], heads.schema))
+        columns = ["file_name", "line_no", "width"]
+        for how in ("inner", "left"):
+            joined = join_per_key(lines, heads, "file_name", "line_no", how, rows_per_task=1000)
+            plain = lines.join(heads, "file_name", how)
+            assert Counter(map(tuple, joined.select(columns).collect())) == Counter(
+                map(tuple, plain.select(columns).collect())
+            )
+        tasks = joined.where(F.col("file_name") == "hot").select(F.spark_partition_id()).distinct().count()
         assert tasks > 1
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")

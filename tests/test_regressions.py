@@ -98,7 +98,7 @@ def test_resuming_with_only_a_later_file_published(spark, dated, tmp_path):
     dated(1).write.parquet(str(tmp_path / "base"))
     parsed = (
         dated(2, 3)
-        .withColumn("source_file", F.when(F.col("Order_ID") == "o2", "a").otherwise("b"))
+        .withColumns({"source_file": F.when(F.col("Order_ID") == "o2", "a").otherwise("b"), "line_no": F.lit(2)})
         .withColumns({c: F.date_format(c, "yyyy-MM-dd") for c in ("Order_Date", "Ship_Date")})
     )
     files = spark.createDataFrame([("a", 1), ("b", 2)], "file_name string, received_at int")

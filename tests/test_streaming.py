@@ -63,3 +63,17 @@ def test_continuous_queries(spark, tmp_path):
         for q in queries:
             q.stop()
     _check(spark, folders)
+
+
+def test_rows_are_told_apart_by_their_digest(spark):
+    """Null moved to a neighbour, an empty text, a last digit and a microsecond all count."""
+    when = dt.datetime(2025, 1, 1)
+    row = dict.fromkeys(drop_stream.FACT_SCHEMA.names) | {"Order_Date": when, "Region": "East", "Sales": 0.1}
+    changes = [
+        {}, {}, {"Region": None, "Category": "East"}, {"Category": ""}, {"Sales": 0.1 + 2**-55},
+        {"Order_Date": when.replace(microsecond=1)}, {"Order_Date": None, "Ship_Date": when}, {"Sales": float("nan")},
+    ]
+    rows = spark.createDataFrame([tuple((row | c).values()) for c in changes], drop_stream.FACT_SCHEMA)
+    digests = [bytes(r[0]) for r in rows.select(drop_stream.row_digest()).collect()]
+    assert digests[0] == digests[1] and len(set(digests)) == len(changes) - 1
+    assert {len(d) for d in digests} == {16}
