@@ -1,11 +1,12 @@
 """Spot signatures: what follows the common words of a text identifies it.
 
-Short words are the commonest in alphabetic writing. Each is an anchor, and the
-chain of content words after it, up to the next anchor, is a spot signature. The
-set of a text's signatures is its fingerprint: notices and menus have few short
-words and hardly count, and an edit changes only the chains that it touches.
-Word lists, number tables and some scripts have hardly any short words. There
-other words become anchors too, over the whole text, so that none of it is unread.
+The commonest short words of a corpus, such as articles and prepositions, are
+anchors. The chain of content words after an anchor, up to the next one, is a spot
+signature. The set of a text's signatures is its fingerprint: notices and menus have
+few anchors and hardly count, and an edit changes only the chains that it touches.
+Word lists, number tables, rare languages and some scripts have hardly any of these
+words. There other words become anchors too, over the whole text, so that none of it
+is unread.
 All of it runs on built-in functions.
 """
 
@@ -16,8 +17,16 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A regular expression for an anchor, in lower case.
+from orderlake.session import materialize
+
+#: An anchor where no corpus tells the common words: a regular expression, in lower case.
 ANCHOR = r"\p{L}{1,3}"
+#: Letters that a common word has at most.
+LETTERS = 6
+#: The anchors are the commonest words that together make up this share of all words,
+COVERED = 1 / 3
+#: and no more than so many.
+ANCHORS = 500
 #: Content words of a chain.
 CHAIN = 2
 #: With fewer anchors than one in so many words, every word is an anchor. With up
@@ -25,11 +34,37 @@ CHAIN = 2
 SPARSE = 8
 
 
+def common_words(documents: DataFrame, text: str = "text") -> list[str]:
+    """The words that serve as anchors in ``documents``, commonest first.
+
+    Every word of every text is counted; of equally common ones, the first in the
+    alphabet counts as the commoner. Two thirds of all words stay content, however
+    small the corpus. Without any word the list is empty.
+    """
+    words = documents.select(F.explode(F.split(F.lower(text), r"[^\p{L}\p{N}]+")).alias("word")).where("word != ''")
+    # All longer words are counted as one, null, so that few different words are shuffled.
+    short = F.when(F.col("word").rlike(f"^\\p{{L}}{{1,{LETTERS}}}$"), F.col("word"))
+    counts = materialize(words.groupBy(short.alias("word")).agg(F.count("*").alias("n")))
+    left = COVERED * (counts.agg(F.sum("n")).first()[0] or 0)
+    found = []
+    for word, n in counts.where("word is not null").orderBy(F.desc("n"), "word").limit(ANCHORS).collect():
+        left -= n
+        if left < 0:
+            break
+        found.append(word)
+    return found
+
+
+def anchor_pattern(words: list[str]) -> str:
+    """A regular expression for any of ``words``; for none, one that never matches."""
+    return f"(?:{'|'.join(words)})" if words else "(?!)"
+
+
 def spot_signatures(text: Column, anchor: str = ANCHOR, chain: int = CHAIN) -> Column:
     """The distinct spot signatures of a text, as a sorted array<int> of hashes.
 
     The start of the text is an anchor too, and so are further words where the
-    text has few anchors for its length. A text without a word has one signature,
+    text has few anchors for its length. An anchor at the end is a signature by itself. A text without a word has one signature,
     that of its characters; null counts as the empty text.
     """
     text = F.coalesce(text, F.lit(""))
@@ -71,10 +106,12 @@ def fingerprint_text(signatures: Column) -> Column:
     return F.array_join(F.transform(signatures, lambda h: F.lpad(F.right(F.hex(h.cast("long")), F.lit(8)), 8, "0")), "")
 
 
-def fingerprint_documents(documents: DataFrame, **texts: str) -> DataFrame:
+def fingerprint_documents(documents: DataFrame, anchors: list[str], **texts: str) -> DataFrame:
     """``documents`` with a column of spot signatures for each text column.
 
-    ``texts`` maps new column names to text columns. Equal texts get equal
+    ``anchors`` are the corpus' common words (:func:`common_words`); fingerprints made
+    with different anchors can't be compared. ``texts`` maps new column names to text columns. Equal texts get equal
     signatures. Rows and other columns stay as they are.
     """
-    return documents.withColumns({new: spot_signatures(F.col(text)) for new, text in texts.items()})
+    anchor = anchor_pattern(anchors)
+    return documents.withColumns({new: spot_signatures(F.col(text), anchor) for new, text in texts.items()})
