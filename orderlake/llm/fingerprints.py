@@ -56,8 +56,15 @@ def common_words(documents: DataFrame, text: str = "text") -> list[str]:
 
 
 def anchor_pattern(words: list[str]) -> str:
-    """A regular expression for any of ``words``; for none, one that never matches."""
-    return f"(?:{'|'.join(words)})" if words else "(?!)"
+    """A regular expression for any of ``words``; for none, one that never matches.
+
+    Words with the same beginning share it, so a text's word is read once and not
+    compared with each of them."""
+    ends: dict[str, list[str]] = {}
+    for word in sorted(words):
+        ends.setdefault(word[:1], []).append(word[1:])
+    branches = [first + anchor_pattern(rest) if any(rest) else first for first, rest in ends.items()]
+    return f"(?:{'|'.join(branches)})" if words else "(?!)"
 
 
 def spot_signatures(text: Column, anchor: str = ANCHOR, chain: int = CHAIN) -> Column:

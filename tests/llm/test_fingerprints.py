@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 from orderlake.llm import fingerprints
@@ -70,3 +71,11 @@ def test_texts_without_any_anchor_are_still_told_apart(spark):
     rows = [("river stone glass paper candle", "river stone glass paper winter"), (None, ""), ("漢字 漢字", "漢字 漢字")]
     marked = fingerprints.fingerprint_documents(spark.createDataFrame(rows, "a string, b string"), [], x="a", y="b")
     assert [r["x"] == r["y"] for r in marked.collect()] == [False, True, True]
+
+
+def test_pattern_matches_the_anchors_alone():
+    words = ["the", "then", "to", "t", "of", "für", "a", "an", "and"]
+    pattern = re.compile(fingerprints.anchor_pattern(words))
+    assert all(pattern.fullmatch(w) for w in words)
+    assert not any(pattern.fullmatch(w) for w in ("", "th", "o", "ands", "f", "tof"))
+    assert not re.search(fingerprints.anchor_pattern([]), "the end")
