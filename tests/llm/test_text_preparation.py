@@ -235,6 +235,27 @@ def test_similar_documents_by_brute_force(spark, size, percent):
     assert [(r["n_shingles"], r["component_id"]) for r in found] == list(zip(map(len, sets), group, strict=True))
 
 
+def test_texts_with_much_in_common_meet_once(spark, monkeypatch):
+    """Two texts that share three quarters do not link, but are on the same hundred lists."""
+    common = " ".join(f"shared{i}" for i in range(1700))
+    texts = [f"{common} " + " ".join(f"own{k}x{i}" for i in range(300)) for k in range(2)]
+    rows, write = [], shingle_join._written
+    monkeypatch.setattr(shingle_join, "_written", lambda df: rows.append((found := write(df)).count()) or found)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = shingle_join.shingle_components(docs, 5, 80).collect()
+    assert sorted(r["component_id"] for r in found) == [0, 1]
+    assert 0 < max(rows) <= 4
+
+
+def test_shingles_are_counted_over_all_documents(spark):
+    texts = [f"always the same five words {_prose(i, 30)}" for i in range(50)] + [None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(7)
+    counts, n = shingle_join.document_counts(docs, 5, 1 << 18), 1 << 18
+    want = Counter(s for t in texts for s in set(shingle_join.slots(shingle_join.shingles(t, 5), n).tolist()))
+    assert {int(s): int(counts[s]) for s in np.flatnonzero(counts)} == want
+    assert max(want.values()) >= 50
+
+
 def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 91), (91, 90), (95, 95)], "a long, b long")
     found = {r["node"]: r["component"] for r in connected_components(edges).collect()}
