@@ -279,6 +279,15 @@ def test_fingerprints_read_texts_without_short_words_to_the_end(spark):
     assert all(0.3 <= r[0] <= 0.7 for r in found.collect())
 
 
+def test_languages_are_learned_from_every_document(spark):
+    """A word that one of 20,000 documents has is known, with its true count."""
+    docs = spark.range(20_000).selectExpr("id as doc_id", "concat('Common Words, ', if(id % 5000 = 77, 'rare² rare', 'here')) as text", "'en' as lang")
+    counts = {r["word"]: r["count"] for r in language_id.count_words(docs).collect()}
+    assert counts == {"common": 20_000, "words": 20_000, "here": 19_996, "rare": 8}
+    assert set(language_id.fit_languages(docs).words) == set(counts)
+    assert set(language_id.fit_languages(docs, words=2).words) == {"common", "words"}
+
+
 def test_held_out_languages(spark, sf0001):
     found = jobs.languages(spark, sf0001).join(spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "lang"), "doc_id")
     right, n = found.where("held_out and lang is not null").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int")), F.count("*")).first()
