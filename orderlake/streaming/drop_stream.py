@@ -128,7 +128,7 @@ def _replace(df: DataFrame, path: str) -> None:
 
 def _parse_batch(folders: DropStreamFolders):
     def run(batch: DataFrame, batch_id: int) -> None:
-        # A micro-batch holds at most files_per_batch whole files: classify
+        # A micro-batch holds a bounded number of whole files: classify
         # its lines once, keep them for the two writes, then let them go.
         classified = drop_files.classify_lines(batch, few_files=True).persist()
         try:
@@ -181,8 +181,14 @@ def _orders_batch(folders: DropStreamFolders):
     return run
 
 
-def _parse_query(spark: SparkSession, landing: str, folders: DropStreamFolders, files_per_batch: int):
-    lines = spark.readStream.schema(LINES_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+#: Size of the line files that a micro-batch takes. Each batch costs seconds whatever it holds,
+#: so batches of a few files would take hours over thousands of small ones.
+BATCH_BYTES = 64 << 20
+
+
+def _parse_query(spark: SparkSession, landing: str, folders: DropStreamFolders, files_per_batch: int | None):
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    lines = spark.readStream.schema(LINES_SCHEMA).option(*limit).parquet(landing)
     return lines.writeStream.foreachBatch(_parse_batch(folders)).option(
         "checkpointLocation", folders.checkpoint("parse")
     )
@@ -226,10 +232,11 @@ def _ensure_folders(spark: SparkSession, folders: DropStreamFolders) -> None:
     spark.createDataFrame([], _PAIR_SCHEMA).write.mode("ignore").parquet(f"{folders.batch_orders}/batch_init")
 
 
-def run_drop_stream(spark: SparkSession, landing: str, folders: DropStreamFolders, files_per_batch: int = 8) -> None:
+def run_drop_stream(spark: SparkSession, landing: str, folders: DropStreamFolders, files_per_batch: int | None = None) -> None:
     """Process every line file under ``landing`` (a folder or a glob such as
     ``landing/*``) not processed yet, through the three stages, and return
-    when all are loaded. Files are taken oldest first. Safe to call again at
+    when all are loaded. Files are taken oldest first, ``files_per_batch`` at a time
+    or, without it, as many as have ``BATCH_BYTES``. Safe to call again at
     any time: each stage resumes from its checkpoint."""
     _ensure_folders(spark, folders)
     for query in (
@@ -244,7 +251,7 @@ def start_drop_stream(
     spark: SparkSession,
     landing: str,
     folders: DropStreamFolders,
-    files_per_batch: int = 8,
+    files_per_batch: int | None = None,
     every: str = "1 minute",
 ) -> list:
     """Start the three stages as continuously running queries that look for
