@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+from orderlake.operators import cube
 from orderlake.plans import drop_jobs, incremental, warehouse_reports
 from orderlake.sources.tables import warehouse_orders
 
@@ -72,3 +73,17 @@ def test_cutoff_filter_reaches_the_scan(spark, sf001, capsys):
     appended = incremental.after_cutoff(warehouse_orders(spark, sf001), dt.datetime(2024, 6, 1))
     text = plan_text(appended, capsys)
     assert "GreaterThan(Order_Date,2024-06-01T00:00)" in text
+
+
+def test_sales_cube_deals_each_order_out_once(spark):
+    """Orders are shuffled by their number alone, not once for every drill-down."""
+    rows = [("A", "2024-01-01", "x", "East", None, 1.0), ("A", "2024-01-02", "y", "East", None, 2.0), (None, "2024-01-02", "z", None, "s", 4.0)]
+    lines = spark.createDataFrame(rows, "Order_ID string, day string, Category string, Region string, Segment string, Sales double")
+    found = cube.sales_cube(lines.selectExpr("*", "cast(day as timestamp_ntz) as Order_Date", "-Sales as Profit"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    dealt = re.findall(r"hashpartitioning\((Order_ID[^)]*)\)", plan)
+    assert dealt and not any("split_by" in keys for keys in dealt)
+    got = {(r["split_by"], r["Category"], r["Region"]): (r["orders"], r["total_sales"], r["total_profit"]) for r in found.collect()}
+    assert got["", None, None] == (1, 7.0, -7.0)
+    assert got["Category", "x", None] == (1, 1.0, -1.0) and got["Category", "z", None] == (0, 4.0, -4.0)
+    assert got["Region", None, "East"] == (1, 3.0, -3.0) and got["Region", None, None] == (0, 4.0, -4.0)
