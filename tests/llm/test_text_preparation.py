@@ -247,6 +247,26 @@ def test_texts_with_much_in_common_meet_once(spark, monkeypatch):
     assert 0 < max(rows) <= 4
 
 
+def test_texts_just_outside_a_group_of_copies_meet_few_of_them(spark, monkeypatch):
+    """They share most shingles with every copy, but differ too much from all of them to link."""
+    base, pick = _prose(5, 300).split(), random.Random(5)
+
+    def edited(n_edits, name):
+        words = list(base)
+        for at in pick.sample(range(5, 295), n_edits):
+            words[at] = f"new{name}x{at}"
+        return " ".join(words)
+
+    texts = [edited(2, i) for i in range(150)] + [edited(9, i) for i in range(150, 200)]
+    tables, write = [], shingle_join._written
+    monkeypatch.setattr(shingle_join, "_written", lambda df: tables.append(found := write(df)) or found)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = shingle_join.shingle_components(docs, 5, 80).orderBy("doc_id").collect()
+    assert [r["component_id"] for r in found] == [0] * 150 + list(range(150, 200))
+    lists = tables[-1].groupBy("list").agg(F.count("*").alias("docs"), F.count_if("apart").alias("apart")).collect()
+    assert sum(r["docs"] * r["apart"] for r in lists) < 10 * len(texts)
+
+
 def test_shingles_are_counted_over_all_documents(spark):
     texts = [f"always the same five words {_prose(i, 30)}" for i in range(50)] + [None, ""]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(7)
