@@ -28,7 +28,7 @@ def _norm(v):
         return None
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime()
-    if isinstance(v, np.ndarray):
+    if isinstance(v, (np.ndarray, list)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "item"):
         return _norm(v.item())
