@@ -27,13 +27,33 @@ def write_fact_and_summary(new: NewVersion, fact: DataFrame) -> None:
 
 # Repair
 
+#: About how many lines a task compares, all of which it keeps in memory. Up to so many
+#: tasks, Spark deals rows out without gathering them first; a table that is too large for
+#: these takes more tasks, with this many lines at most in each.
+LINES_PER_TASK, UNBUFFERED_TASKS, MOST_LINES_PER_TASK = 50_000, 200, 750_000
+
+
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """Each row of the table ``lines`` once, with bounded memory for each task.
+
+    A plain ``distinct`` also gathers whole rows in the tasks that read them. Here
+    rows are dealt out by a digest first, to more tasks the more rows there are. A row
+    that makes up over a hundredth of the table would crowd one task: the few such
+    rows are found beforehand, and their copies combined where they are read."""
+    digest = F.xxhash64(*lines.columns)
+    frequent = digest.isin(lines.select(digest.alias("line")).stat.freqItems(["line"], 0.01).first()[0])
+    others = lines.where(~frequent).withColumn("_line", digest)
+    n = lines.count()
+    tasks = max(min(n // LINES_PER_TASK + 1, UNBUFFERED_TASKS), n // MOST_LINES_PER_TASK)
+    return others.repartition(tasks, "_line").distinct().drop("_line").union(lines.where(frequent).distinct())
+
 
 def repaired_lines(fact: DataFrame) -> DataFrame:
     """Each line of ``fact`` once, with its margin computed anew and unrounded.
 
     Lines are copies when they agree in all columns but Profit_Margin, null equal
     to null; a shared Row_ID alone makes none."""
-    return row_margin(fact.drop("Profit_Margin").distinct()).select(fact.columns)
+    return row_margin(distinct_lines(fact.drop("Profit_Margin"))).select(fact.columns)
 
 
 def repair_warehouse(warehouse: WarehouseVersions) -> None:

@@ -71,6 +71,17 @@ def test_copies_with_other_margins_are_one_line(spark):
     assert _sorted(found) == [(1, 50.0, 10.0, 20.0), (1, 50.0, 5.0, 10.0), (2, 0.0, -1.0, 0.0), (None, 3.0, 1.0, 1 / 3 * 100)]
 
 
+def test_repair_deals_lines_to_more_tasks_the_more_there_are(spark, monkeypatch):
+    monkeypatch.setattr(reloads, "LINES_PER_TASK", 500)
+    lines = [(i, 50.0, i % 2 * 0.0, 1.0) for i in range(3000)]
+    copies = [(i, 50.0, -0.0, 2.0) for i in range(3000)] + [(7, 50.0, 0.0, None)] * 3000  # one line repeated most often
+    rows = spark.createDataFrame(lines + copies, "Row_ID long, Sales double, Profit double, Profit_Margin double")
+    found = reloads.repaired_lines(rows)
+    assert _sorted(found) == _sorted(rows.select("Row_ID", "Sales", F.lit(0.0), F.lit(0.0)).distinct())
+    sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3000 and max(sizes) <= 500
+
+
 # Validated reload
 
 
